@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 
 
 def running_totals(df: DataFrame, keys: list, order: list, bucket: Column,
-                   sums: dict | None = None, maxes: dict | None = None) -> DataFrame:
-    """Add running sums / maxima (current row included) per ``keys`` in ``order``.
+                   sums: dict | None = None, maxes: dict | None = None,
+                   include_current: bool = True) -> DataFrame:
+    """Add running sums / maxima per ``keys`` in ``order``.
 
     ``bucket`` must be nondecreasing in ``order`` within a key. ``sums`` and
-    ``maxes`` map new column names to the Column summed or maximised.
+    ``maxes`` map new column names to the Column summed or maximised. The
+    current row is included unless ``include_current`` is false (then a
+    key's first row gets 0 for sums and null for maxima).
     """
     sums = sums or {}
     maxes = maxes or {}
@@ -39,7 +42,7 @@ def running_totals(df: DataFrame, keys: list, order: list, bucket: Column,
         *[c.alias(f"_fm_{n}") for n, c in maxes.items()],
     )
     w = (Window.partitionBy(*keys, "_b").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))
     local = staged.select(
         "*",
         *[F.sum(f"_fs_{n}").over(w).alias(f"_ls_{n}") for n in sums],
@@ -58,7 +61,7 @@ def running_totals(df: DataFrame, keys: list, order: list, bucket: Column,
     joined = local.join(offsets, on=[*keys, "_b"])
     return joined.select(
         *base_cols,
-        *[(F.col(f"_os_{n}") + F.col(f"_ls_{n}")).alias(n) for n in sums],
+        *[(F.col(f"_os_{n}") + F.coalesce(F.col(f"_ls_{n}"), F.lit(0))).alias(n) for n in sums],
         *[F.greatest(F.col(f"_om_{n}"), F.col(f"_lm_{n}")).alias(n) for n in maxes],
     )
 
