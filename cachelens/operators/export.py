@@ -54,3 +54,21 @@ def write_merged(spark: SparkSession, store: DataFrame, exported: DataFrame, tar
     """Write the merged store as a new table version at ``target`` and return it."""
     merge_keyed(store, exported, merge_time).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def write_partitions(rows: DataFrame, open_writer) -> None:
+    """Hand each partition's rows to a writer opened once per partition.
+
+    ``open_writer()`` runs on the executor and returns an object with
+    ``put(row)`` and ``close()``; use it for keyed stores reached over a
+    client library, one connection per task, batched by the writer.
+    """
+    def run(it):
+        w = open_writer()
+        try:
+            for r in it:
+                w.put(r)
+        finally:
+            w.close()
+
+    rows.foreachPartition(run)

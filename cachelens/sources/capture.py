@@ -106,6 +106,14 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def kept(parsed: DataFrame) -> DataFrame:
-    """Only the lines the loader keeps."""
+def kept(parsed: DataFrame, failfast: bool = False) -> DataFrame:
+    """Only the lines the loader keeps.
+
+    With ``failfast`` a malformed line fails the job instead of being dropped.
+    """
+    if failfast:
+        check = F.when(F.col("reason") != "ok", F.raise_error(
+            F.concat(F.lit("malformed capture line "), F.col("line_id").cast("string"),
+                     F.lit(": "), F.col("reason"))))
+        parsed = parsed.where(F.coalesce(check.isNull(), F.lit(True)))
     return parsed.where(F.col("reason") == "ok")

@@ -53,9 +53,63 @@ def typed_log(lines: DataFrame, pools: DataFrame, keep_location: bool = False) -
 
 
 def access_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
-    """The typed access log of a capture folder."""
+    """The typed access log of a capture folder, read from its materialized copy.
+
+    Parsing is CPU-heavy and most analyses read the log along several plan
+    branches, so the log is parsed once per session and input version,
+    written as Parquet partitioned by hour under the shared folder, and read
+    back with column pruning and pushed-down filters (see
+    :func:`materialized_log`).
+    """
+    return materialized_log(spark, root, keep_location)
+
+
+def parsed_access_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
+    """The typed access log parsed straight from the capture lines, without materializing."""
     return typed_log(capture_lines(spark, root), pool_file(spark, root), keep_location)
 
 
+# (application id, folder, input fingerprint) -> path of the materialized log
+_MATERIALIZED: dict = {}
+
+
+def _fingerprint(spark: SparkSession, paths: list) -> tuple:
+    """Size and modification time of every file under ``paths``; changes when the input does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def materialized_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
+    """Parse a capture folder once per session and input version; read the stored table.
+
+    The stored table lives in a fresh folder under the shared folder
+    (``spark.checkpoint.dir``), so executors on any machine can read it, and
+    its lineage starts at the Parquet files rather than at the parser.
+    """
+    from cachelens.operators.ingest import STORED_COLUMNS, write_log
+    from cachelens.session import new_output_dir
+    inputs = [table_path(root, "capture_lines"), table_path(root, "pool_file")]
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), _fingerprint(spark, inputs))
+    path = _MATERIALIZED.get(key)
+    if path is None:
+        path = new_output_dir(spark, "typed_log")
+        write_log(typed_log(capture_lines(spark, root), pool_file(spark, root), True).select(*STORED_COLUMNS),
+                  path)
+        _MATERIALIZED[key] = path
+    cols = list(LOG_COLUMNS)
+    if keep_location:
+        cols = cols[:1] + ["file_id", "line_no"] + cols[1:]
+    return spark.read.parquet(path).select(*cols)
+
+
 def log_columns() -> list:
     return [F.col(c) for c in LOG_COLUMNS]
