@@ -1,7 +1,7 @@
 """Physical plan properties: built-in expressions only, broadcast pool joins, bounded groups."""
 
 from cachelens.operators import profiles, runs, segments
-from cachelens.sources.tables import access_log
+from cachelens.sources.tables import access_log, parsed_access_log
 
 
 def plan(df):
@@ -16,10 +16,18 @@ def test_no_python_in_core_jobs(spark, small_root):
 
 
 def test_pool_lookup_is_a_broadcast_join(spark, small_root):
-    text = access_log(spark, small_root)._jdf.queryExecution().sparkPlan().toString()
+    text = parsed_access_log(spark, small_root)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in text
 
 
+def test_stored_log_scan_prunes_columns_and_pushes_filters(spark, small_root):
+    from cachelens.operators.filters import select_rows
+    df = select_rows(access_log(spark, small_root), "gets").select("key", "len")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in text and "StringStartsWith(command,get)" in text
+    assert "ReadSchema: struct<command:string,len:int,key:string>" in text
+
+
 def test_segment_windows_are_bucketed(spark, small_root):
     # every window partitions by key and an ordering bucket, never by key alone over rows
     text = segments.update_segments(access_log(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
