@@ -63,37 +63,40 @@ def _share(values, v, strict=False):
 
 def test_approximate_jobs_within_bounds(spark, small_root):
     log = access_log(spark, small_root).cache()
-    exact = {(r.poolName, r.hour): r.n for r in log.groupBy(
-        "poolName", F.timestamp_seconds(F.floor(F.col("time") / 3600) * 3600).alias("hour")).agg(
-        F.count_distinct("key").alias("n")).collect()}
-    est = {(r.poolName, r.hour): r.keys_est for r in distinct_keys_by_pool_hour(log).collect()}
-    assert est.keys() == exact.keys()
-    for k, n in exact.items():
-        assert est[k] == n if n < 100 else abs(est[k] - n) <= 0.05 * n
-
-    lens = {}
-    for r in log.where("len > 0").select("poolName", "len").collect():
-        lens.setdefault(r.poolName, []).append(r.len)
-    for r in value_len_quantiles(log).collect():
-        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            assert _share(lens[r.poolName], v) >= q - 0.01
-            assert _share(lens[r.poolName], v, strict=True) <= q + 0.01
-
-    ds = {}
-    for r in first_get_delays(log).collect():
-        ds.setdefault(r.poolName, []).append(r.d)
-    for r in delay_quantiles(first_get_delays(log)).collect():
-        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            assert _share(ds[r.poolName], v) >= q - 0.01
-            assert _share(ds[r.poolName], v, strict=True) <= q + 0.01
-
-    n = log.count()
-    counts = {r.key: r.c for r in log.groupBy("key").agg(F.count(F.lit(1)).alias("c")).collect()}
-    top = {r.key: r.est_rows for r in heavy_hitters(log).collect()}
-    for k, c in counts.items():
-        if c > 0.001 * n:
-            assert k in top
-        if c < 0.0005 * n:
-            assert k not in top
-    for k, e in top.items():
-        assert abs(e - counts[k]) <= 0.0005 * n
+    try:
+        exact = {(r.poolName, r.hour): r.n for r in log.groupBy(
+            "poolName", F.timestamp_seconds(F.floor(F.col("time") / 3600) * 3600).alias("hour")).agg(
+            F.count_distinct("key").alias("n")).collect()}
+        est = {(r.poolName, r.hour): r.keys_est for r in distinct_keys_by_pool_hour(log).collect()}
+        assert est.keys() == exact.keys()
+        for k, n in exact.items():
+            assert est[k] == n if n < 100 else abs(est[k] - n) <= 0.05 * n
+
+        lens = {}
+        for r in log.where("len > 0").select("poolName", "len").collect():
+            lens.setdefault(r.poolName, []).append(r.len)
+        for r in value_len_quantiles(log).collect():
+            for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+                assert _share(lens[r.poolName], v) >= q - 0.01
+                assert _share(lens[r.poolName], v, strict=True) <= q + 0.01
+
+        ds = {}
+        for r in first_get_delays(log).collect():
+            ds.setdefault(r.poolName, []).append(r.d)
+        for r in delay_quantiles(first_get_delays(log)).collect():
+            for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+                assert _share(ds[r.poolName], v) >= q - 0.01
+                assert _share(ds[r.poolName], v, strict=True) <= q + 0.01
+
+        n = log.count()
+        counts = {r.key: r.c for r in log.groupBy("key").agg(F.count(F.lit(1)).alias("c")).collect()}
+        top = {r.key: r.est_rows for r in heavy_hitters(log).collect()}
+        for k, c in counts.items():
+            if c > 0.001 * n:
+                assert k in top
+            if c < 0.0005 * n:
+                assert k not in top
+        for k, e in top.items():
+            assert abs(e - counts[k]) <= 0.0005 * n
+    finally:
+        log.unpersist()
