@@ -99,3 +99,38 @@ def long_keys(log: DataFrame, limit: int = PROTOCOL_KEY_LIMIT) -> DataFrame:
     return log.where(F.length("key") > limit).groupBy("key").agg(F.count(F.lit(1)).alias("rows")).select(
         "key", F.length("key").cast("int").alias("key_len"),
         F.octet_length("key").cast("int").alias("key_bytes"), "rows")
+
+
+def hot_key_share_by_minute(log: DataFrame) -> DataFrame:
+    """Per server instance and minute, the busiest key and its share of the requests.
+
+    Counts per (server, minute, key) are a partial aggregate, so a hot key is
+    combined on the map side before the shuffle; the busiest key of each
+    (server, minute) is then the minimum of (-count, key), again a partial
+    aggregate. Rows without a key (``stats`` and unknown commands) count as
+    requests but are never the busiest key.
+    """
+    minute = floor_seconds(F.col("time"), 60).alias("minute")
+    per_key = log.groupBy("serverIp", "serverPort", minute, "key").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.when(F.col("key") != "", F.struct((-F.col("n")).alias("neg"), F.col("key").alias("key"))))
+    per_min = per_key.groupBy("serverIp", "serverPort", "minute").agg(
+        F.sum("n").cast("bigint").alias("requests"), F.count_if(F.col("key") != "").alias("keys"),
+        best.alias("_top"))
+    return per_min.select(
+        "serverIp", "serverPort", "minute", "requests", "keys",
+        F.col("_top.key").alias("top_key"), (-F.col("_top.neg")).alias("top_key_requests"),
+        rate(-F.col("_top.neg"), F.col("requests")).alias("top_key_share"))
+
+
+def client_error_share(log: DataFrame) -> DataFrame:
+    """Per client IP and pool: requests, failed requests and their share, for gets and updates too."""
+    err = has_error()
+    agg = log.groupBy("clientIp", "poolName").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(err).alias("errors"),
+        F.count_if(is_get()).alias("gets"), F.count_if(is_get() & err).alias("get_errors"),
+        F.count_if(is_update()).alias("updates"), F.count_if(is_update() & err).alias("update_errors"),
+        F.min(F.when(err, F.col("time"))).alias("first_error"),
+        F.max(F.when(err, F.col("time"))).alias("last_error"))
+    return agg.select(
+        "clientIp", "poolName", "requests", "errors", rate(F.col("errors"), F.col("requests")).alias("error_share"),
+        "gets", "get_errors", "updates", "update_errors", "first_error", "last_error")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_at, is_delete, is_get, is_update
+from cachelens.operators.metrics import rate
 from cachelens.operators.ordered import running_totals, time_bucket
 from cachelens.schema import ORDER_COLUMNS
 
@@ -131,3 +132,45 @@ def first_get_delays(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     """Per segment with a get: its update's pool and the delay to the first get."""
     hits = nth_gets(segment_rows(log, bucket_seconds=bucket_seconds), 1, only_n=1)
     return hits.select("poolName", (F.col("time") - F.col("ut")).alias("d"))
+
+
+# Memcached reads an expire above 30 days (in seconds) as an absolute Unix time.
+RELATIVE_EXPIRE_LIMIT = 2592000
+
+
+def key_ttl_fit(log: DataFrame, bucket_seconds: float = 1.0, long_factor: float = 10.0) -> DataFrame:
+    """Per key family (key text before the first ':'), how set expire times fit observed use.
+
+    Every update opens a value's life; its expire time is the TTL (an
+    absolute expire is turned into seconds after the update). For values
+    with a TTL the job counts those read after their TTL had passed
+    (``ttl_too_short``) and those whose last read, or the update itself when
+    never read, came before ``1/long_factor`` of the TTL (``ttl_too_long``). A
+    value's use ends at its last get before the key's next update, or at the
+    end of the capture.
+    """
+    rows = segment_rows(log, bucket_seconds=bucket_seconds)
+    seg = rows.groupBy("key", "seg").agg(
+        F.min("time").alias("ut"), F.count_if(F.col("g")).alias("gets"),
+        F.min(F.when(F.col("g"), F.col("time"))).alias("fg"),
+        F.max(F.when(F.col("g"), F.col("time"))).alias("lg"),
+        F.max(F.when(F.col("u"), F.col("expire"))).alias("expire"))
+    ttl = (F.when(F.col("expire") > RELATIVE_EXPIRE_LIMIT, F.col("expire") - F.col("ut"))
+           .otherwise(F.col("expire").cast("double")))
+    seg = seg.select(F.substring_index("key", ":", 1).alias("family"), "gets",
+                     (F.col("fg") - F.col("ut")).alias("first_get"), (F.col("lg") - F.col("ut")).alias("last_get"),
+                     (F.col("expire") > 0).alias("has_ttl"), ttl.alias("ttl"))
+    has = F.col("has_ttl")
+    used = F.coalesce(F.col("last_get"), F.lit(0.0))
+    fam = seg.groupBy("family").agg(
+        F.count(F.lit(1)).alias("updates"), F.count_if(has).alias("updates_with_ttl"),
+        F.avg(F.when(has, F.col("ttl"))).alias("avg_ttl"),
+        F.min(F.when(has, F.col("ttl"))).alias("min_ttl"), F.max(F.when(has, F.col("ttl"))).alias("max_ttl"),
+        F.count_if(F.col("gets") > 0).alias("read_values"),
+        F.avg("first_get").alias("avg_first_get"), F.avg("last_get").alias("avg_last_get"),
+        F.max("last_get").alias("max_last_get"),
+        F.count_if(has & (F.col("last_get") > F.col("ttl"))).alias("ttl_too_short"),
+        F.count_if(has & (used * F.lit(float(long_factor)) < F.col("ttl"))).alias("ttl_too_long"))
+    return fam.select(
+        "*", rate(F.col("ttl_too_short"), F.col("updates_with_ttl")).alias("ttl_too_short_share"),
+        rate(F.col("ttl_too_long"), F.col("updates_with_ttl")).alias("ttl_too_long_share"))

@@ -54,6 +54,16 @@ def long_keys(spark: SparkSession, root: str) -> DataFrame:
     return profiles.long_keys(access_log(spark, root))
 
 
+def hot_key_share_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per server instance and minute, the busiest key and the share of requests it took."""
+    return profiles.hot_key_share_by_minute(access_log(spark, root))
+
+
+def client_error_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per client IP and pool, the share of its requests that failed."""
+    return profiles.client_error_share(access_log(spark, root))
+
+
 def _hour(width: int) -> str:
     return f"make_timestamp((floor(time / {width}) * {width})::BIGINT * 1000000)"
 
@@ -116,3 +126,26 @@ LARGE_VALUES_SQL = with_log(
 LONG_KEYS_SQL = with_log(
     """SELECT key, length(key)::INTEGER AS key_len, octet_length(encode(key))::INTEGER AS key_bytes,
          count(*)::BIGINT AS rows FROM cache_log WHERE length(key) > 250 GROUP BY key""")
+
+HOT_KEY_SHARE_BY_MINUTE_SQL = with_log(
+    """SELECT hm."serverIp", hm."serverPort", make_timestamp((hm.m * 60)::BIGINT * 1000000) AS minute,
+         hm.requests, hm.keys, ht.key AS top_key, ht.n::BIGINT AS top_key_requests,
+         CASE WHEN hm.requests = 0 THEN NULL ELSE ht.n::DOUBLE / hm.requests END AS top_key_share
+       FROM hm LEFT JOIN ht ON hm."serverIp" = ht."serverIp" AND hm."serverPort" = ht."serverPort" AND hm.m = ht.m""",
+    """hk AS (SELECT "serverIp", "serverPort", floor(time / 60)::BIGINT AS m, key, count(*) AS n
+           FROM cache_log GROUP BY 1, 2, 3, 4),
+hm AS (SELECT "serverIp", "serverPort", m, sum(n)::BIGINT AS requests, count_if(key <> '')::BIGINT AS keys
+       FROM hk GROUP BY 1, 2, 3),
+ht AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY "serverIp", "serverPort", m ORDER BY n DESC, key) AS r
+                      FROM hk WHERE key <> '') WHERE r = 1)""")
+
+CLIENT_ERROR_SHARE_SQL = with_log(
+    f"""SELECT "clientIp", "poolName", requests, errors,
+          CASE WHEN requests = 0 THEN NULL ELSE errors::DOUBLE / requests END AS error_share,
+          gets, get_errors, updates, update_errors, first_error, last_error FROM (
+        SELECT "clientIp", "poolName", count(*)::BIGINT AS requests, count_if({HAS_ERROR})::BIGINT AS errors,
+          count_if({IS_GET})::BIGINT AS gets, count_if({IS_GET} AND {HAS_ERROR})::BIGINT AS get_errors,
+          count_if({IS_UPDATE})::BIGINT AS updates, count_if({IS_UPDATE} AND {HAS_ERROR})::BIGINT AS update_errors,
+          min(CASE WHEN {HAS_ERROR} THEN time END) AS first_error,
+          max(CASE WHEN {HAS_ERROR} THEN time END) AS last_error
+        FROM cache_log GROUP BY 1, 2)""")

@@ -59,6 +59,11 @@ def update_same_count(spark: SparkSession, root: str) -> DataFrame:
     return runs.update_same_count(access_log(spark, root))
 
 
+def key_ttl_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per key family, how the expire times set compare with how long values are read."""
+    return segments.key_ttl_fit(access_log(spark, root))
+
+
 def update_same_count_skip_first(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-count histogram without the first-update sentinel."""
     return runs.update_same_count(access_log(spark, root), skip_first=True)
@@ -147,3 +152,24 @@ UPDATE_SAME_INTERVAL_SQL = with_log(
 UPDATE_SAME_INTERVAL_SKIP_FIRST_SQL = with_log(
     "SELECT floor(gap * 10) / 10e0 AS interval, count(*)::BIGINT AS cnt FROM rr WHERE sm "
     "GROUP BY 1 ORDER BY 1", _run_ctes(True))
+
+_TTL_CTES = f"""ta AS (SELECT *, {IS_UPDATE} AS u FROM cache_log),
+tb AS (SELECT * FROM ta WHERE u OR {IS_GET}),
+tg AS (SELECT *, sum(CASE WHEN u THEN 1 ELSE 0 END) OVER ({_W}) AS seg FROM tb),
+ts AS (SELECT key, seg, min(time) AS ut, count_if(NOT u) AS gets, min(CASE WHEN NOT u THEN time END) AS fg,
+              max(CASE WHEN NOT u THEN time END) AS lg, max(CASE WHEN u THEN expire END) AS expire
+       FROM tg WHERE seg > 0 GROUP BY key, seg),
+tt AS (SELECT split_part(key, ':', 1) AS family, gets, fg - ut AS first_get, lg - ut AS last_get,
+              expire > 0 AS has_ttl,
+              CASE WHEN expire > 2592000 THEN expire - ut ELSE expire::DOUBLE END AS ttl FROM ts),
+tf AS (SELECT family, count(*)::BIGINT AS updates, count_if(has_ttl)::BIGINT AS updates_with_ttl,
+              avg(CASE WHEN has_ttl THEN ttl END) AS avg_ttl, min(CASE WHEN has_ttl THEN ttl END) AS min_ttl,
+              max(CASE WHEN has_ttl THEN ttl END) AS max_ttl, count_if(gets > 0)::BIGINT AS read_values,
+              avg(first_get) AS avg_first_get, avg(last_get) AS avg_last_get, max(last_get) AS max_last_get,
+              count_if(coalesce(has_ttl AND last_get > ttl, false))::BIGINT AS ttl_too_short,
+              count_if(has_ttl AND coalesce(last_get, 0.0) * 10.0 < ttl)::BIGINT AS ttl_too_long
+       FROM tt GROUP BY family)"""
+KEY_TTL_FIT_SQL = with_log(
+    "SELECT *, CASE WHEN updates_with_ttl = 0 THEN NULL ELSE ttl_too_short::DOUBLE / updates_with_ttl END "
+    "AS ttl_too_short_share, CASE WHEN updates_with_ttl = 0 THEN NULL ELSE ttl_too_long::DOUBLE / updates_with_ttl "
+    "END AS ttl_too_long_share FROM tf", _TTL_CTES)
