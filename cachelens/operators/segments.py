@@ -15,10 +15,10 @@ equi-join on the get ordinal, so no step depends on one key fitting a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachelens.functions.columns import floor_at, is_delete, is_get, is_update
+from cachelens.functions.columns import floor_at, has_error, is_delete, is_get, is_hit, is_update
 from cachelens.operators.metrics import rate
 from cachelens.operators.ordered import running_totals, time_bucket
 from cachelens.schema import ORDER_COLUMNS
@@ -174,3 +174,50 @@ def key_ttl_fit(log: DataFrame, bucket_seconds: float = 1.0, long_factor: float
     return fam.select(
         "*", rate(F.col("ttl_too_short"), F.col("updates_with_ttl")).alias("ttl_too_short_share"),
         rate(F.col("ttl_too_long"), F.col("updates_with_ttl")).alias("ttl_too_long_share"))
+
+
+def _stores() -> Column:
+    """Commands that store a value with a fresh expire time, when they succeeded."""
+    c = F.col("command")
+    return ((c.startswith("set") | c.startswith("add") | c.startswith("replace") | c.startswith("cas"))
+            & (F.col("result") == "STORED"))
+
+
+def get_miss_causes(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+    """Per pool, get misses split by cause.
+
+    A miss is a get whose result is neither a value nor an error. Looking at
+    the key's latest earlier store (set, add, replace or cas answered
+    ``STORED``) and latest earlier delete answered ``DELETED``, a miss is
+    ``cold`` when the capture holds no earlier store, ``deleted`` when a
+    delete came after the store, ``expired`` when the store's expire time had
+    passed (an expire above 30 days is an absolute time, a negative one
+    expires at once), and ``evicted`` otherwise: the value should still have
+    been cached. ``touch`` and ``flush_all`` are not followed.
+
+    The latest store and delete of each row's key are running maxima of the
+    rows' order in :func:`running_totals`, so no key is gathered in one task
+    and no join is needed.
+    """
+    stores = _stores()
+    deletes = is_delete() & (F.col("result") == "DELETED")
+    rows = log.where(stores | deletes | is_get()).select(
+        "key", *ORDER_COLUMNS, "poolName", is_get().alias("g"), stores.alias("st"), deletes.alias("dl"))
+    at = F.struct(*ORDER_COLUMNS)
+    rows = running_totals(rows, ["key"], ORDER_COLUMNS, time_bucket(bucket_seconds),
+                          maxes={"last_store": F.when(F.col("st"), at), "last_delete": F.when(F.col("dl"), at)})
+    store, delete = F.col("last_store"), F.col("last_delete")
+    exp, stored_at = store["expire"], store["time"]
+    expires_at = (F.when(exp > RELATIVE_EXPIRE_LIMIT, exp.cast("double"))
+                  .when(exp < 0, stored_at).otherwise(stored_at + exp))
+    miss = ~is_hit() & ~has_error()
+    cold = store.isNull()
+    deleted = ~cold & delete.isNotNull() & (delete > store)
+    expired = ~cold & ~deleted & (exp != 0) & (F.col("time") >= expires_at)
+    evicted = ~cold & ~deleted & ~expired
+    per_pool = rows.where(F.col("g")).groupBy("poolName").agg(
+        F.count(F.lit(1)).alias("gets"), F.count_if(miss).alias("misses"),
+        F.count_if(miss & cold).alias("cold_misses"), F.count_if(miss & deleted).alias("deleted_misses"),
+        F.count_if(miss & expired).alias("expired_misses"), F.count_if(miss & evicted).alias("evicted_misses"),
+        F.avg(F.when(miss & evicted, F.col("time") - stored_at)).alias("avg_evicted_age"))
+    return per_pool.select("*", rate(F.col("evicted_misses"), F.col("misses")).alias("evicted_share"))

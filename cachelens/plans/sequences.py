@@ -64,6 +64,11 @@ def key_ttl_fit(spark: SparkSession, root: str) -> DataFrame:
     return segments.key_ttl_fit(access_log(spark, root))
 
 
+def get_miss_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool, get misses split into cold, deleted, expired and evicted."""
+    return segments.get_miss_causes(access_log(spark, root))
+
+
 def update_same_count_skip_first(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-count histogram without the first-update sentinel."""
     return runs.update_same_count(access_log(spark, root), skip_first=True)
@@ -173,3 +178,30 @@ KEY_TTL_FIT_SQL = with_log(
     "SELECT *, CASE WHEN updates_with_ttl = 0 THEN NULL ELSE ttl_too_short::DOUBLE / updates_with_ttl END "
     "AS ttl_too_short_share, CASE WHEN updates_with_ttl = 0 THEN NULL ELSE ttl_too_long::DOUBLE / updates_with_ttl "
     "END AS ttl_too_long_share FROM tf", _TTL_CTES)
+
+_STORE = ("((starts_with(command, 'set') OR starts_with(command, 'add') OR starts_with(command, 'replace') "
+          "OR starts_with(command, 'cas')) AND result = 'STORED')")
+_MISS_CTES = f"""ma AS (SELECT *, {_STORE} AS st, starts_with(command, 'delete') AND result = 'DELETED' AS dl,
+              {IS_GET} AS g FROM cache_log),
+mb AS (SELECT * FROM ma WHERE st OR dl OR g),
+mc AS (SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER ({_W}) AS sseg FROM mb),
+md AS (SELECT *, sum(CASE WHEN dl THEN 1 ELSE 0 END) OVER (PARTITION BY key, sseg ORDER BY {ORDER_T}
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dels FROM mc),
+ms AS (SELECT key, sseg, time AS st_time, expire AS st_exp FROM mc WHERE st),
+mm AS (SELECT md.*, ms.st_time, ms.st_exp,
+              NOT starts_with(result, 'VALUE') AND NOT contains(result, 'ERROR') AS miss,
+              md.sseg = 0 AS cold, md.sseg > 0 AND dels > 0 AS deleted,
+              md.sseg > 0 AND dels = 0 AND ms.st_exp <> 0 AND time >= CASE WHEN ms.st_exp > 2592000 THEN ms.st_exp::DOUBLE
+                WHEN ms.st_exp < 0 THEN ms.st_time ELSE ms.st_time + ms.st_exp END AS expired
+       FROM md LEFT JOIN ms ON md.key = ms.key AND md.sseg = ms.sseg WHERE g)"""
+GET_MISS_CAUSES_SQL = with_log(
+    """SELECT "poolName", count(*)::BIGINT AS gets, count_if(miss)::BIGINT AS misses,
+         count_if(miss AND cold)::BIGINT AS cold_misses, count_if(miss AND deleted)::BIGINT AS deleted_misses,
+         count_if(miss AND coalesce(expired, false))::BIGINT AS expired_misses,
+         count_if(miss AND NOT cold AND NOT deleted AND NOT coalesce(expired, false))::BIGINT AS evicted_misses,
+         avg(CASE WHEN miss AND NOT cold AND NOT deleted AND NOT coalesce(expired, false) THEN time - st_time END)
+           AS avg_evicted_age,
+         CASE WHEN count_if(miss) = 0 THEN NULL
+              ELSE count_if(miss AND NOT cold AND NOT deleted AND NOT coalesce(expired, false))::DOUBLE
+                   / count_if(miss) END AS evicted_share
+       FROM mm GROUP BY 1""", _MISS_CTES)

@@ -1,4 +1,4 @@
-"""Busiest key per server minute, client error shares and expire-time fit on hand-made logs."""
+"""Busiest key per server minute, client error shares, expire-time fit and miss causes on hand-made logs."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +74,30 @@ def test_key_ttl_fit(spark):
     assert (t.updates, t.updates_with_ttl, t.avg_ttl, t.read_values, t.avg_first_get, t.max_last_get) == (
         1, 1, 3000000.0, 0, None, None)
     assert (t.ttl_too_short, t.ttl_too_long, t.ttl_too_short_share, t.ttl_too_long_share) == (0, 1, 0.0, 1.0)
+
+
+# Made-up capture lines, one miss of every cause: k1 is read before any store
+# (cold), within its 100 s TTL (evicted) and after it (expired); k2 is read
+# after a delete, then after a store with a negative expire; k3's get fails;
+# k4 carries an absolute expire; k5's only store attempt was refused.
+MISS_LOG = """10 10.0.0.1:11211 10.1.0.1:40000 get k1 0 0 0 END 0 0 -1
+20 10.0.0.1:11211 10.1.0.1:40000 set k1 0 100 5 STORED 0 0 10
+30 10.0.0.1:11211 10.1.0.1:40000 get k1 0 0 0 VALUE 0 5 10
+40 10.0.0.1:11211 10.1.0.1:40000 get k1 0 0 0 END 0 0 -1
+130 10.0.0.1:11211 10.1.0.1:40000 get k1 0 0 0 END 0 0 -1
+140 10.0.0.1:11211 10.1.0.1:40000 set k2 0 0 5 STORED 0 0 11
+150 10.0.0.1:11211 10.1.0.1:40000 delete k2 0 0 0 DELETED 0 0 -1
+160 10.0.0.1:11211 10.1.0.1:40000 get k2 0 0 0 END 0 0 -1
+170 10.0.0.1:11211 10.1.0.1:40000 set k2 0 -1 5 STORED 0 0 12
+175 10.0.0.1:11211 10.1.0.1:40000 get k2 0 0 0 END 0 0 -1
+180 10.0.0.1:11211 10.1.0.1:40000 get k3 0 0 0 SERVER_ERROR 0 0 -1
+3000190 10.0.0.1:11211 10.1.0.1:40000 set k4 0 3000240 5 STORED 0 0 13
+3000200 10.0.0.1:11211 10.1.0.1:40000 get k4 0 0 0 END 0 0 -1
+3000250 10.0.0.1:11211 10.1.0.1:40000 get k4 0 0 0 END 0 0 -1
+260 10.0.0.1:11211 10.1.0.1:40000 add k5 0 0 5 NOT_STORED 0 0 14
+270 10.0.0.1:11211 10.1.0.1:40000 get k5 0 0 0 END 0 0 -1""".splitlines()
+
+
+def test_get_miss_causes(spark):
+    got = segments.get_miss_causes(typed(spark, MISS_LOG)).collect()
+    assert [tuple(r) for r in got] == [("pool_a", 10, 8, 2, 1, 3, 2, 15.0, 0.25)]
