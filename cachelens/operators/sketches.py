@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_seconds
 from cachelens.operators.joins import bounded_broadcast
+from cachelens.session import new_output_dir
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -17,10 +18,16 @@ def distinct_keys_by_pool_hour(log: DataFrame, rsd: float = 0.01, exact_below: i
 
     Groups whose estimate is below ``exact_below`` (far above the size where
     an estimate could err by one) are recounted exactly from their own rows
-    only, so the exact pass touches just the small groups.
+    only, so the exact pass touches just the small groups. The estimates (one
+    row per group) are stored once under the shared folder, so the sketches
+    are built in one pass for both the size check and the result.
     """
+    spark = log.sparkSession
     rows = log.select("poolName", floor_seconds(F.col("time"), 3600).alias("hour"), "key")
-    est = rows.groupBy("poolName", "hour").agg(F.approx_count_distinct("key", rsd).alias("est"))
+    path = new_output_dir(spark, "distinct_keys_estimate")
+    (rows.groupBy("poolName", "hour").agg(F.approx_count_distinct("key", rsd).alias("est"))
+     .write.parquet(path))
+    est = spark.read.parquet(path)
     small = bounded_broadcast(est.where(F.col("est") < exact_below).select("poolName", "hour"),
                               max_broadcast_rows)
     exact = (rows.join(small, ["poolName", "hour"], "left_semi").groupBy("poolName", "hour")
