@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cachelens.llm import exact_dedup, simhash
+from cachelens.llm import exact_dedup, simhash, toxicity
+from cachelens.llm.common import held_out
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +21,21 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts and labels of the documents that may be learned from."""
+    known = labels.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
+    return documents.select("doc_id", "text").join(known, "doc_id")
+
+
+def _scored(documents: DataFrame, score: Column, cut: float) -> DataFrame:
+    return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= cut).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    documents = table(spark, root, "documents")
+    lexicon = toxicity.fit(_labelled(documents, table(spark, root, "labels")))
+    return _scored(documents, lexicon.score(F.col("text")), 0.5)
