@@ -35,3 +35,10 @@ def ids_first(*names: str) -> Column:
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the documents kept away from training: CRC-32 of the id as text, modulo ``folds``, is 0."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents, all columns, but for those whose id and text key (xxhash64 of the text) are in ``gone``."""
+    listed = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text")).distinct()
+    same = docs[key].eqNullSafe(listed["gone_id"]) & (F.xxhash64(docs[text]) == listed["gone_text"])
+    return docs.join(listed, same, "left_anti")

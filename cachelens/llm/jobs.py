@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import exact_dedup, simhash, toxicity
+from cachelens.llm import decontaminate, exact_dedup, simhash, toxicity
 from cachelens.llm.common import held_out
 
 
@@ -39,3 +39,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents")
     lexicon = toxicity.fit(_labelled(documents, table(spark, root, "labels")))
     return _scored(documents, lexicon.score(F.col("text")), 0.5)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how many of its words lie in windows of benchmark items, and of which items."""
+    found = decontaminate.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cachelens.llm.common import ids_first, stored
+from cachelens.llm.common import ids_first, stored, without_rows
 from cachelens.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -208,6 +208,5 @@ def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc
     Rows with the same id and text count as one document and stay or go together.
     """
     rows = near_groups(docs, text, key, words, budget)
-    gone = rows.where(~(F.col("doc_id").eqNullSafe(F.col("first.k0v")) & (F.col("text_key") == F.col("first.k1v")))) \
-        .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs[text]) == gone["gone_text"]), "left_anti")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.k0v")) & (F.col("text_key") == F.col("first.k1v"))
+    return without_rows(docs, rows.where(~stays), text, key)
