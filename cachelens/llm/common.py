@@ -42,3 +42,13 @@ def without_rows(docs: DataFrame, gone: DataFrame, text: str = "text", key: str
     listed = gone.select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_text")).distinct()
     same = docs[key].eqNullSafe(listed["gone_id"]) & (F.xxhash64(docs[text]) == listed["gone_text"])
     return docs.join(listed, same, "left_anti")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(text, label) of at most ``rows`` labelled documents that are not held out, picked by a hash of the id.
+
+    Only the picked ids are broadcast; texts stay where they are read.
+    """
+    picked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key))).groupBy(
+        F.col(key).alias("picked")).agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("picked")).limit(rows)
+    return docs.join(F.broadcast(picked), docs[key] == picked["picked"]).select(docs[text].alias("text"), "label")

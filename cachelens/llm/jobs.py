@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import decontaminate, exact_dedup, simhash, toxicity
-from cachelens.llm.common import held_out
+from cachelens.llm import decontaminate, exact_dedup, mixture, simhash, toxicity
+from cachelens.llm.common import held_out, labelled_sample
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,12 +23,6 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, root, "documents"))
 
 
-def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the documents that may be learned from."""
-    known = labels.where(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
-    return documents.select("doc_id", "text").join(known, "doc_id")
-
-
 def _scored(documents: DataFrame, score: Column, cut: float) -> DataFrame:
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= cut).cast("int"))
@@ -37,7 +31,7 @@ def _scored(documents: DataFrame, score: Column, cut: float) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     documents = table(spark, root, "documents")
-    lexicon = toxicity.fit(_labelled(documents, table(spark, root, "labels")))
+    lexicon = toxicity.fit(labelled_sample(documents, table(spark, root, "labels"), "toxic", toxicity.SAMPLE_ROWS))
     return _scored(documents, lexicon.score(F.col("text")), 0.5)
 
 
@@ -46,3 +40,8 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its cell of the mixture, the probability to sample it, and whether it was."""
+    return mixture.mixed(table(spark, root, "documents"))

@@ -152,11 +152,10 @@ def fit_curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
-        sample_rows: int = SAMPLE_ROWS) -> Lexicon:
-    """Learn a lexicon from at most ``sample_rows`` labelled documents, chosen by a hash of the id.
+def fit(sample: DataFrame) -> Lexicon:
+    """Learn a lexicon from a bounded sample of rows (text, label), label 1 for toxic.
 
-    Rows without a label are left out. Near copies are thinned out first, so that the words of a
+    Near copies are thinned out first, so that the words of a
     document with many copies do not look like markers. Without any toxic
     row, or any other, only the seed terms count.
     """
@@ -170,13 +169,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(one=[sketch(t, 1) for t in batch["text"]], two=[sketch(t, 2) for t in batch["text"]])
+            yield batch.assign(
+                one=[sketch(t, 1) for t in batch["text"]],
+                two=[sketch(t, 2) for t in batch["text"]])
 
-    known = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("at"))
     sample = stored(
-        known.orderBy("at").limit(sample_rows).repartition(12, "at").mapInPandas(
-            sketches, "text string, label int, at bigint, one bigint, two bigint")
+        sample.mapInPandas(sketches, "text string, label int, one bigint, two bigint")
         .dropDuplicates(["label", "one"]).dropDuplicates(["label", "two"]), "toxicity_sample")
     size = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)

@@ -18,7 +18,7 @@ def labelled(spark, rows=400):
         if toxic:
             words[5:5] = [rng.choice(["grumblor", "grumblish", "snozzed"]), "idiot"]
         data.append((i, " ".join(words), int(toxic)))
-    return spark.createDataFrame(data, "doc_id bigint, text string, toxic int")
+    return spark.createDataFrame(data, "doc_id bigint, text string, label int")
 
 
 def test_toxic_terms_are_learned_and_folded(spark):
