@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, t
     picked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key))).groupBy(
         F.col(key).alias("picked")).agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("picked")).limit(rows)
     return docs.join(F.broadcast(picked), docs[key] == picked["picked"]).select(docs[text].alias("text"), "label")
+
+
+def fit_curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a lightly regularised logistic regression by Newton's method."""
+    x, w = np.stack([rates, np.ones_like(rates)], axis=1), np.zeros(2)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ w))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (labels - p) - 0.1 * w)
+        w = w + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(w[0]), float(w[1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import decontaminate, exact_dedup, mixture, simhash, toxicity
+from cachelens.llm import decontaminate, exact_dedup, mixture, pii, quality, simhash, toxicity
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -45,3 +45,20 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its cell of the mixture, the probability to sample it, and whether it was."""
     return mixture.mixed(table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    documents = table(spark, root, "documents")
+    model = quality.fit(labelled_sample(documents, table(spark, root, "labels"), "quality", quality.SAMPLE_ROWS))
+    return _scored(documents, model.score(F.col("text")), 0.3)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its personal data: counts of the basic kinds and the places of all."""
+    found = pii.personal_data(table(spark, root, "documents"))
+    base = F.filter("found", lambda s: s["kind"].isin(*pii.BASE))
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in pii.BASE],
+        F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed(F.col("found")).alias("spans"))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachelens.llm.common import fresh_name
+from cachelens.llm.common import fresh_name, stored
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Words that speak for a topic; a text without any is "general".
@@ -93,30 +93,25 @@ def probabilities(tokens: np.ndarray, weight: np.ndarray, keep: float = KEEP) ->
     return np.where(tokens > 0, np.minimum(1, high * rate), keep)
 
 
-def _sampling(docs: DataFrame, text: str, key: str, keep: float,
-              targets: Mapping[str, Mapping[str, float]] | None) -> tuple[DataFrame, str]:
-    """The documents with a struct column of cell, weight, probability and whether sampled, and its name."""
-    mix = fresh_name(docs, "mix")
-    category = {d: F.coalesce(F.col(d).cast("string"), F.lit("unknown")) for d in DIMENSIONS if d != "topic"}
-    category["topic"] = topic_of(F.col(text))
-    cell = [category[d].alias(d) for d in DIMENSIONS]
-    cells = docs.select(*cell, tokens_of(F.col(text)).alias("tokens")).groupBy(*DIMENSIONS).agg(
-        F.sum("tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
+def described(docs: DataFrame, text: str, key: str) -> dict[str, Column]:
+    """What sampling needs to know of each document: its categories, tokens and a number from 0 to 1 drawn by hash."""
+    known = {d: F.coalesce(F.col(d).cast("string"), F.lit("unknown")) for d in DIMENSIONS if d != "topic"}
+    return known | {
+        "topic": topic_of(F.col(text)), "n_tokens": tokens_of(F.col(text)),
+        "draw": F.pmod(F.xxhash64(F.lit("mixture"), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)}
+
+
+def rates(documents: DataFrame, keep: float, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:
+    """(source, lang, topic, cell_weight, probability) of each cell; raises ValueError beyond ``MAX_CELLS``."""
+    cells = documents.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
     if len(cells) > MAX_CELLS:
         raise ValueError(f"over {MAX_CELLS} combinations of source, lang and topic: group small sources first")
     shares = {d: target_shares(cells.groupby(d)["tokens"].sum(), (targets or {}).get(d)) for d in DIMENSIONS}
-    cells["weight"] = rake(cells, shares)
-    cells["probability"] = probabilities(cells["tokens"].to_numpy(dtype=float), cells["weight"].to_numpy(), keep)
-    rates = docs.sparkSession.createDataFrame(
-        cells[[*DIMENSIONS, "weight", "probability"]], "source string, lang string, topic string, weight double, probability double",
-    ).select(F.struct(*DIMENSIONS).alias("cell"), "weight", "probability")
-    draw = F.pmod(F.xxhash64(F.lit("mixture"), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)
-    place, chance = fresh_name(docs, "cell"), fresh_name(docs, "rates")
-    rates = rates.select(F.col("cell").alias(place), F.struct("weight", "probability").alias(chance))
-    return docs.withColumn(place, F.struct(*cell)).join(F.broadcast(rates), place).withColumn(mix, F.struct(
-        F.col(place).alias("cell"), F.col(f"{chance}.weight").alias("weight"),
-        F.col(f"{chance}.probability").alias("probability"), (draw < F.col(f"{chance}.probability")).alias("sampled"),
-    )).drop(place, chance), mix
+    cells["cell_weight"] = rake(cells, shares)
+    cells["probability"] = probabilities(cells["tokens"].to_numpy(dtype=float), cells["cell_weight"].to_numpy(), keep)
+    return documents.sparkSession.createDataFrame(
+        cells[[*DIMENSIONS, "cell_weight", "probability"]],
+        "source string, lang string, topic string, cell_weight double, probability double")
 
 
 def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float = KEEP,
@@ -128,15 +123,18 @@ def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float
     are sampled with probability ``keep``. The draw is a hash of id and text,
     so a task that runs again decides alike and equal rows stay or go together.
     """
-    marked, mix = _sampling(docs, text, key, keep, targets)
-    return marked.select(
-        F.col(key).alias("doc_id"), f"{mix}.cell.*", tokens_of(F.col(text)).alias("n_tokens"),
-        F.col(f"{mix}.weight").alias("cell_weight"), F.col(f"{mix}.probability").alias("probability"),
-        F.col(f"{mix}.sampled").alias("sampled"))
+    known = stored(docs.select(F.col(key).alias("doc_id"), *[
+        c.alias(n) for n, c in described(docs, text, key).items()]), "mixture_cells")
+    return known.join(F.broadcast(rates(known, keep, targets)), list(DIMENSIONS)).select(
+        "doc_id", *DIMENSIONS, "n_tokens", "cell_weight", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
 def sampled(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float = KEEP,
             targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """The sampled documents, all columns."""
-    marked, mix = _sampling(docs, text, key, keep, targets)
-    return marked.where(f"{mix}.sampled").drop(mix)
+    """The sampled documents, all columns; see ``mixed``."""
+    known = described(docs, text, key)
+    found = rates(docs.select(*[known[n].alias(n) for n in (*DIMENSIONS, "n_tokens")]), keep, targets)
+    cell, chance = fresh_name(docs, "cell"), fresh_name(docs, "chance")
+    found = found.select(F.struct(*DIMENSIONS).alias(cell), F.col("probability").alias(chance))
+    return docs.withColumn(cell, F.struct(*[known[d].alias(d) for d in DIMENSIONS])).join(F.broadcast(found), cell).where(
+        known["draw"] < F.col(chance)).drop(cell, chance)

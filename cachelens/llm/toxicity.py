@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachelens.llm.common import stored
+from cachelens.llm.common import fit_curve, stored
 
 #: Cyrillic and Greek letters, and the Latin ones they look like.
 LOOKALIKES = ("аеорсухіјѕԁкмтвнαεικνορτυχ", "aeopcyxijsdkmtbhaeikvoptux")
@@ -140,18 +140,6 @@ def select_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
     return kept
 
 
-def fit_curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a lightly regularised logistic regression by Newton's method."""
-    x, w = np.stack([rates, np.ones_like(rates)], axis=1), np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (labels - p) - 0.1 * w)
-        w = w + step
-        if np.abs(step).max() < 1e-6:
-            break
-    return float(w[0]), float(w[1])
-
-
 def fit(sample: DataFrame) -> Lexicon:
     """Learn a lexicon from a bounded sample of rows (text, label), label 1 for toxic.
 
@@ -174,7 +162,7 @@ def fit(sample: DataFrame) -> Lexicon:
                 two=[sketch(t, 2) for t in batch["text"]])
 
     sample = stored(
-        sample.mapInPandas(sketches, "text string, label int, one bigint, two bigint")
+        sample.select("text", "label").mapInPandas(sketches, "text string, label int, one bigint, two bigint")
         .dropDuplicates(["label", "one"]).dropDuplicates(["label", "two"]), "toxicity_sample")
     size = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)

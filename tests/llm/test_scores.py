@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cachelens.llm import toxicity
+from cachelens.llm import quality, toxicity
 
 PLAIN = "the river and of old town market light morning water garden over under stone quiet road".split()
 
@@ -37,3 +37,20 @@ def test_without_labels_the_seed_terms_count(spark):
     lexicon = toxicity.fit(labelled(spark).limit(0))
     rows = spark.createDataFrame([("you idiot",), ("you there",), (None,)], "text string")
     assert [r.s >= 0.5 for r in rows.select(lexicon.score(F.col("text")).alias("s")).collect()] == [True, False, False]
+
+
+def test_quality_of_unseen_texts(spark):
+    rng = random.Random(6)
+
+    def prose(n=60):
+        return " ".join(rng.choice(PLAIN) + rng.choice(["", "", ","]) for _ in range(n)).capitalize() + "."
+    bad = [lambda: prose().upper().replace(" ", "!! "), lambda: " ".join(w for w in prose(12).split() for _ in range(9)),
+           lambda: prose().replace(" ", "*** "), lambda: prose().replace(" ", " | ")]
+    data = [(prose() if i % 4 else bad[i // 4 % 4](), int(i % 4 > 0)) for i in range(400)]
+    model = quality.fit(spark.createDataFrame(data, "text string, label int"))
+    texts = [prose(), prose(5000), *(b() for b in bad), "", None]
+    got = [r.s for r in spark.createDataFrame([(t,) for t in texts], "text string").select(model.score(F.col("text")).alias("s")).collect()]
+    assert [s >= 0.3 for s in got[:6]] == [True, True, False, False, False, False]
+    assert all(0 <= s <= 1 for s in got)
+    one_class = quality.fit(spark.createDataFrame([("a", 1)], "text string, label int"))
+    assert spark.createDataFrame([("a",)], "text string").select(one_class.score(F.col("text")).alias("s")).first().s > 0.5
