@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import decontaminate, exact_dedup, mixture, pii, quality, simhash, toxicity
+from cachelens.llm import decontaminate, exact_dedup, mixture, pages, pii, quality, simhash, toxicity
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -62,3 +62,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
                     for kind in pii.BASE],
         F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed(F.col("found")).alias("spans"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.page_texts(table(spark, root, "pages"))
