@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import decontaminate, exact_dedup, mixture, pages, pii, quality, simhash, toxicity
+from cachelens.llm import chat, decontaminate, exact_dedup, mixture, pages, pii, quality, repeats, simhash, toxicity
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -67,3 +67,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.page_texts(table(spark, root, "pages"))
+
+
+def chat_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Every turn of every conversation with its recovered role, rendered for training."""
+    return chat.formatted(table(spark, root, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how much of it an earlier document has, and a digest of the rest."""
+    return repeats.without_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
