@@ -57,11 +57,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its personal data: counts of the basic kinds and the places of all."""
     found = pii.personal_data(table(spark, root, "documents"))
-    base = F.filter("found", lambda s: s["kind"].isin(*pii.BASE))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in pii.BASE],
-        F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed(F.col("found")).alias("spans"))
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE],
+        F.sha2(pii.listed(of(*pii.BASE)), 256).alias("base_sha256"), pii.listed(F.col("found")).alias("spans"))
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
