@@ -31,8 +31,9 @@ ANCHOR = 20
 BUSY = 5_000
 #: Strings of one piece at most, so that long runs of one character stay small.
 PIECE_STRINGS = 64
-#: Bytes of text that are hashed, or of pieces that are sorted, at once.
+#: Bytes of text that are hashed, and of pieces that are sorted, at once; all pieces of one anchor stay together.
 BLOCK = 1 << 20
+SORT_BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -70,10 +71,11 @@ def anchor_runs(text: bytes, least: int = LEAST) -> tuple[np.ndarray, np.ndarray
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """(doc, anchor, uses) of the anchors that at least two documents have; ``uses`` is a lower bound.
+    """(doc, anchor, uses) of the anchors that at least two documents have.
 
     Of the documents that a task sees together, one speaks for all that have
-    an anchor, so that an anchor of very many documents is few rows in the shuffle.
+    an anchor, so that an anchor of very many documents is few rows in the
+    shuffle. Only such rows know how many ``uses`` there are; others have null.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,14 +90,17 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
             sizes = np.diff(np.append(starts, len(found)))
             speaks = np.zeros(len(found), dtype=bool)
             speaks[starts] = True
+            uses = np.repeat(sizes, sizes).astype(np.int32)
+            order = np.argsort(owner, kind="stable")  # rows of one document together take less room in the shuffle
+            found, owner, speaks, uses = found[order], owner[order], speaks[order], uses[order]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.where(speaks, found, found ^ (owner * 2 + 1))), pa.array(owner),
-                pa.array(found, mask=speaks), pa.array(np.repeat(sizes, sizes).astype(np.int32))], ["place", "doc", "anchor", "uses"])
+                pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "anchor", "uses"])
 
     rows = docs.select("doc", "data").mapInArrow(anchors, "place bigint, doc bigint, anchor bigint, uses int")
     return rows.selectExpr(
-        "doc", "coalesce(anchor, place) as anchor", "uses as own", "sum(uses) over (partition by place) as uses").where(
-        "uses > 1").selectExpr("doc", "anchor", "uses")
+        "doc", "anchor", "place", "sum(uses) over (partition by place) as uses").where("uses > 1").selectExpr(
+        "doc", "coalesce(anchor, place) as anchor", "if(anchor is null, uses, null) as uses")
 
 
 def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -123,8 +128,9 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
 
-    sets = shared.groupBy("doc").agg(F.collect_set("anchor").alias("known"), F.collect_set(
-        F.when(F.col("uses") > BUSY, F.col("anchor"))).alias("busy"))
+    busy = stored(shared.where(F.col("uses") > BUSY).select(F.col("anchor").alias("busy")).distinct(), "repeat_busy")
+    sets = shared.join(busy, F.col("anchor") == F.col("busy"), "left").groupBy("doc").agg(
+        F.collect_set("anchor").alias("known"), F.collect_set("busy").alias("busy"))
     return docs.join(sets, "doc").select("doc", "text_key", "data", "known", "busy").mapInArrow(
         cut, "key bigint, piece binary, doc bigint, text_key bigint, at bigint")
 
@@ -132,14 +138,14 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
 def suffix_order(codes: np.ndarray, least: int) -> np.ndarray:
     """Places of the rotations of ``codes`` (numbers below 512), sorted by their first ``least`` codes or more."""
     packed, taken = codes.astype(np.int64), 7
-    for _ in range(taken - 1):
-        packed = (packed << 9) | np.roll(codes, -1 - _).astype(np.int64)
+    for i in range(1, taken):
+        packed = (packed << 9) | np.roll(codes, -i).astype(np.int64)
     while True:
-        order = np.argsort(packed, kind="stable")
+        order = np.argsort(packed)
         if taken >= least:
             return order
-        rank = np.empty(len(codes), dtype=np.int64)
-        rank[order] = np.cumsum(np.append(False, packed[order][1:] != packed[order][:-1]))
+        rank, packed = np.empty(len(codes), dtype=np.int64), packed[order]
+        rank[order] = np.cumsum(np.append(False, packed[1:] != packed[:-1]))
         packed = rank * len(codes) + np.roll(rank, -taken)
         taken *= 2
 
@@ -190,19 +196,17 @@ def first_uses(distinct: DataFrame) -> DataFrame:
         return found[first < part["high"].to_numpy()[which]]
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        held = None
         for batch in batches:
-            for _, part in batch.groupby(np.cumsum(batch["piece"].str.len()) // BLOCK):
-                held.append(part)
-                size += part["piece"].str.len().sum()
-                if size >= BLOCK and part["key"].iloc[-1] != held[0]["key"].iloc[0]:
-                    rows = pd.concat(held)
-                    last = rows["key"] == rows["key"].iloc[-1]
-                    yield compared(rows[~last])
-                    held = [rows[last]]
-                    size = held[0]["piece"].str.len().sum()
-        if held:
-            yield compared(pd.concat(held))
+            rows = batch if held is None else pd.concat([held, batch])
+            keys, filled = rows["key"].to_numpy(), np.cumsum(rows["piece"].str.len().to_numpy()) // SORT_BLOCK
+            starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+            cuts = starts[np.append(True, filled[starts[1:]] != filled[starts[:-1]])]
+            for low, high in zip(cuts, cuts[1:]):
+                yield compared(rows.iloc[low:high])
+            held = rows.iloc[cuts[-1]:]
+        if held is not None:
+            yield compared(held)
 
     return distinct.repartition("key").sortWithinPartitions("key").mapInPandas(
         join, "key bigint, piece_key bigint, start bigint, stop bigint, first bigint")
@@ -210,7 +214,8 @@ def first_uses(distinct: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, text_key, spans): byte ranges of each document that an earlier one has, in order."""
-    found = stored(pieces(docs, shared_anchors(docs)).withColumn("piece_key", F.xxhash64("piece")), "repeat_pieces")
+    shared = stored(shared_anchors(docs), "repeat_anchors")
+    found = stored(pieces(docs, shared).withColumn("piece_key", F.xxhash64("piece")), "repeat_pieces")
     distinct = found.groupBy("key", "piece_key", "piece").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     uses = stored(first_uses(distinct), "repeat_uses")
     return found.select("key", "piece_key", "doc", "text_key", "at").join(uses, ["key", "piece_key"]).where("first < doc").groupBy(
