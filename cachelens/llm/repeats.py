@@ -103,13 +103,29 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
         "doc", "coalesce(anchor, place) as anchor", "if(anchor is null, uses, null) as uses")
 
 
+def piece_rows(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of (key, piece, doc, text_key, at), of which the first with each piece also has its smallest and largest document."""
+    low: dict[tuple, int] = {}
+    high: dict[tuple, int] = {}
+    for key, piece, doc, _, _ in rows:
+        low[key, piece] = min(low.get((key, piece), doc), doc)
+        high[key, piece] = max(high.get((key, piece), doc), doc)
+    ends = [(low.pop(r[:2]), high[r[:2]]) if r[:2] in low else (None, None) for r in rows]
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(x) for x in zip(*rows)), *(pa.array(x, pa.int64()) for x in zip(*ends))],
+        ["key", "piece", "doc", "text_key", "at", "low", "high"])
+
+
 def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
-    """(key, piece, doc, text_key, at): the parts of the documents around their shared anchors."""
+    """(key, piece, doc, text_key, at, low, high): the parts of the documents around their shared anchors.
+
+    Of the rows that a task writes together, one speaks for all with the same
+    piece: it has the smallest and largest of their documents as ``low`` and ``high``.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "piece", "doc", "text_key", "at"]
+        rows: list[tuple] = []
+        size = 0
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
             for doc, text_key, data, known, busy in zip(*(batch.column(i) for i in range(5))):
                 doc, text_key, data = doc.as_py(), text_key.as_py(), data.as_py()
                 anchors, starts, stops = anchor_runs(data)
@@ -123,16 +139,16 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
                         rows.append((key, piece, doc, text_key, at))
                         size += len(piece)
                     if size > 8 * BLOCK:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+                        yield piece_rows(rows)
                         rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names)
+        if rows:
+            yield piece_rows(rows)
 
     busy = stored(shared.where(F.col("uses") > BUSY).select(F.col("anchor").alias("busy")).distinct(), "repeat_busy")
     sets = shared.join(busy, F.col("anchor") == F.col("busy"), "left").groupBy("doc").agg(
         F.collect_set("anchor").alias("known"), F.collect_set("busy").alias("busy"))
     return docs.join(sets, "doc").select("doc", "text_key", "data", "known", "busy").mapInArrow(
-        cut, "key bigint, piece binary, doc bigint, text_key bigint, at bigint")
+        cut, "key bigint, piece binary, doc bigint, text_key bigint, at bigint, low bigint, high bigint")
 
 
 def suffix_order(codes: np.ndarray, least: int) -> np.ndarray:
@@ -208,19 +224,22 @@ def first_uses(distinct: DataFrame) -> DataFrame:
         if held is not None:
             yield compared(held)
 
-    return distinct.repartition("key").sortWithinPartitions("key").mapInPandas(
+    return distinct.sortWithinPartitions("key").mapInPandas(
         join, "key bigint, piece_key bigint, start bigint, stop bigint, first bigint")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc, text_key, spans): byte ranges of each document that an earlier one has, in order."""
     shared = stored(shared_anchors(docs), "repeat_anchors")
-    found = stored(pieces(docs, shared).withColumn("piece_key", F.xxhash64("piece")), "repeat_pieces")
-    distinct = found.groupBy("key", "piece_key", "piece").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    found = stored(pieces(docs, shared), "repeat_pieces").withColumn("piece_key", F.xxhash64("piece"))
+    # dealt out by key alone, so that grouping needs no shuffle of its own
+    distinct = found.where("low is not null").select("key", "piece_key", "piece", "low", "high").repartition("key").groupBy(
+        "key", "piece_key", "piece").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     uses = stored(first_uses(distinct), "repeat_uses")
-    return found.select("key", "piece_key", "doc", "text_key", "at").join(uses, ["key", "piece_key"]).where("first < doc").groupBy(
+    return stored(found.select("key", "piece_key", "doc", "text_key", "at").join(uses, ["key", "piece_key"]).where("first < doc").groupBy(
         "doc", "text_key").agg(F.sort_array(F.collect_set(F.struct(
-            (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop") + LEAST - 1).alias("stop")))).alias("spans"))
+            (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("stop") + LEAST - 1).alias("stop")))).alias("spans")),
+        "repeat_spans")
 
 
 def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
