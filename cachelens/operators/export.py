@@ -30,10 +30,9 @@ def export_keyed(log: DataFrame, target: str, pool="all", key="all") -> bool:
 
     Returns whether anything was written.
     """
-    rows = keyed_rows(log, pool, key)
-    if rows.isEmpty():
+    if log.where(pool_key_filter(pool, key)).isEmpty():
         return False
-    rows.write.mode("errorifexists").parquet(target)
+    keyed_rows(log, pool, key).write.mode("errorifexists").parquet(target)
     return True
 
 

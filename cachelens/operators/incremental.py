@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cachelens.operators.ingest import STORED_COLUMNS, parse_with_pools, write_log
 from cachelens.operators.joins import bounded_broadcast
-from cachelens.schema import LOG_COLUMNS
+from cachelens.schema import LOG_COLUMNS, STORED_SCHEMA
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,7 +72,7 @@ class IncrementalLog:
             from cachelens.schema import LOG_SCHEMA
             return self.spark.createDataFrame([], LOG_SCHEMA).select(*LOG_COLUMNS)
         paths = [f"{self.log_dir}/run={r}" for r in runs]
-        return self.spark.read.option("basePath", self.log_dir).parquet(*paths).select(*cols)
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.log_dir).parquet(*paths).select(*cols)
 
     def pending_files(self, files: DataFrame, as_of=None) -> DataFrame:
         """Closed files arrived by ``as_of`` (default: the latest arrival) and not yet loaded."""

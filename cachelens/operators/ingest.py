@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.schema import LOG_COLUMNS
+from cachelens.schema import LOG_COLUMNS, STORED_SCHEMA
 from cachelens.sources.capture import parse_lines, spread
 from cachelens.sources.pools import assign_pools, pool_members
 
@@ -29,12 +29,12 @@ def parse_with_pools(lines: DataFrame, pools: DataFrame) -> tuple[DataFrame, Dat
 
 
 def write_log(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write typed rows partitioned by hour; each task writes the hours it holds."""
-    typed.withColumn("hour", hour_of()).write.mode(mode).partitionBy("hour").parquet(path)
+    """Write typed rows partitioned by hour; an hour's rows are gathered in as many files as their size asks for."""
+    typed.withColumn("hour", hour_of()).hint("rebalance", "hour").write.mode(mode).partitionBy("hour").parquet(path)
 
 
 def read_log(spark: SparkSession, path: str, keep_location: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_SCHEMA).parquet(path)
     return df.select(*(STORED_COLUMNS if keep_location else LOG_COLUMNS))
 
 
@@ -54,7 +54,8 @@ def ingest(spark: SparkSession, lines: DataFrame, pools: DataFrame, out_dir: str
     finally:
         parsed.unpersist()
     log = read_log(spark, f"{out_dir}/log", keep_location=True)
-    rejects = spark.read.parquet(f"{out_dir}/rejects")
+    rejects = spark.read.schema("line_id bigint, file_id bigint, line_no bigint, line string, reason string").parquet(
+        f"{out_dir}/rejects")
     reasons = (log.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")).select(
         "file_id", F.lit("ok").alias("reason"), "lines")
         .unionByName(rejects.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))))

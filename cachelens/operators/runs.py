@@ -43,7 +43,8 @@ def ranked_updates(log: DataFrame, skip_first: bool = False, bucket_seconds: flo
 def update_runs(log: DataFrame, skip_first: bool = False, bucket_seconds: float = 1.0) -> DataFrame:
     """One row per (key, run): ``cnt`` same updates in it, ``closed`` when a later run exists."""
     ranked = ranked_updates(log, skip_first, bucket_seconds)
-    with_run = running_totals(ranked, ["key"], ORDER_COLUMNS, time_bucket(bucket_seconds),
+    # equal updates may differ in ``sm``, so the rank decides their order
+    with_run = running_totals(ranked, ["key"], [*ORDER_COLUMNS, "r"], time_bucket(bucket_seconds),
                               sums={"run": ~F.col("sm")})
     runs = with_run.groupBy("key", "run").agg(F.count_if(F.col("sm")).alias("cnt"))
     nxt = runs.select("key", (F.col("run") - 1).alias("run"), F.lit(True).alias("closed"))

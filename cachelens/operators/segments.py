@@ -143,7 +143,7 @@ def key_ttl_fit(log: DataFrame, bucket_seconds: float = 1.0, long_factor: float
 
     Every update opens a value's life; its expire time is the TTL (an
     absolute expire is turned into seconds after the update). For values
-    with a TTL the job counts those read after their TTL had passed
+    that was stored with a TTL the job counts those read after their TTL had passed
     (``ttl_too_short``) and those whose last read, or the update itself when
     never read, came before ``1/long_factor`` of the TTL (``ttl_too_long``). A
     value's use ends at its last get before the key's next update, or at the
@@ -154,12 +154,12 @@ def key_ttl_fit(log: DataFrame, bucket_seconds: float = 1.0, long_factor: float
         F.min("time").alias("ut"), F.count_if(F.col("g")).alias("gets"),
         F.min(F.when(F.col("g"), F.col("time"))).alias("fg"),
         F.max(F.when(F.col("g"), F.col("time"))).alias("lg"),
-        F.max(F.when(F.col("u"), F.col("expire"))).alias("expire"))
+        F.max(F.when(F.col("u") & _stores(), F.col("expire"))).alias("expire"))
     ttl = (F.when(F.col("expire") > RELATIVE_EXPIRE_LIMIT, F.col("expire") - F.col("ut"))
            .otherwise(F.col("expire").cast("double")))
     seg = seg.select(F.substring_index("key", ":", 1).alias("family"), "gets",
                      (F.col("fg") - F.col("ut")).alias("first_get"), (F.col("lg") - F.col("ut")).alias("last_get"),
-                     (F.col("expire") > 0).alias("has_ttl"), ttl.alias("ttl"))
+                     (F.coalesce("expire", F.lit(0)) > 0).alias("has_ttl"), ttl.alias("ttl"))
     has = F.col("has_ttl")
     used = F.coalesce(F.col("last_get"), F.lit(0.0))
     fam = seg.groupBy("family").agg(
@@ -186,7 +186,7 @@ def _stores() -> Column:
 def get_miss_causes(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     """Per pool, get misses split by cause.
 
-    A miss is a get whose result is neither a value nor an error. Looking at
+    A miss is a get whose result is known and neither a value nor an error. Looking at
     the key's latest earlier store (set, add, replace or cas answered
     ``STORED``) and latest earlier delete answered ``DELETED``, a miss is
     ``cold`` when the capture holds no earlier store, ``deleted`` when a
@@ -210,7 +210,7 @@ def get_miss_causes(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     exp, stored_at = store["expire"], store["time"]
     expires_at = (F.when(exp > RELATIVE_EXPIRE_LIMIT, exp.cast("double"))
                   .when(exp < 0, stored_at).otherwise(stored_at + exp))
-    miss = ~is_hit() & ~has_error()
+    miss = ~is_hit() & ~has_error() & (F.col("result") != "")
     cold = store.isNull()
     deleted = ~cold & delete.isNotNull() & (delete > store)
     expired = ~cold & ~deleted & (exp != 0) & (F.col("time") >= expires_at)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cachelens.functions.timeparse import wall_clock_to_epoch
 from cachelens.operators import filters
 from cachelens.plans.log_sql import (
     IS_DELETE, IS_GET, IS_SET, IS_UPDATE, LOG_SELECT, with_log,
@@ -17,7 +18,8 @@ WINDOW_END = "2026/05/11 18:00:00"
 def time_window(spark: SparkSession, root: str, start: str | None = WINDOW_START,
                 end: str | None = WINDOW_END) -> DataFrame:
     """Rows whose time lies in an inclusive wall-clock window (UTC)."""
-    return filters.time_window(access_log(spark, root), start, end)
+    span = (wall_clock_to_epoch(start), wall_clock_to_epoch(end))
+    return filters.time_window(access_log(spark, root, hours_of=span), start, end)
 
 
 TIME_WINDOW_SQL = with_log(

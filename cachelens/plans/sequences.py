@@ -158,14 +158,16 @@ UPDATE_SAME_INTERVAL_SKIP_FIRST_SQL = with_log(
     "SELECT floor(gap * 10) / 10e0 AS interval, count(*)::BIGINT AS cnt FROM rr WHERE sm "
     "GROUP BY 1 ORDER BY 1", _run_ctes(True))
 
+_STORE = ("((starts_with(command, 'set') OR starts_with(command, 'add') OR starts_with(command, 'replace') "
+          "OR starts_with(command, 'cas')) AND result = 'STORED')")
 _TTL_CTES = f"""ta AS (SELECT *, {IS_UPDATE} AS u FROM cache_log),
 tb AS (SELECT * FROM ta WHERE u OR {IS_GET}),
 tg AS (SELECT *, sum(CASE WHEN u THEN 1 ELSE 0 END) OVER ({_W}) AS seg FROM tb),
 ts AS (SELECT key, seg, min(time) AS ut, count_if(NOT u) AS gets, min(CASE WHEN NOT u THEN time END) AS fg,
-              max(CASE WHEN NOT u THEN time END) AS lg, max(CASE WHEN u THEN expire END) AS expire
+              max(CASE WHEN NOT u THEN time END) AS lg, max(CASE WHEN u AND {_STORE} THEN expire END) AS expire
        FROM tg WHERE seg > 0 GROUP BY key, seg),
 tt AS (SELECT split_part(key, ':', 1) AS family, gets, fg - ut AS first_get, lg - ut AS last_get,
-              expire > 0 AS has_ttl,
+              coalesce(expire, 0) > 0 AS has_ttl,
               CASE WHEN expire > 2592000 THEN expire - ut ELSE expire::DOUBLE END AS ttl FROM ts),
 tf AS (SELECT family, count(*)::BIGINT AS updates, count_if(has_ttl)::BIGINT AS updates_with_ttl,
               avg(CASE WHEN has_ttl THEN ttl END) AS avg_ttl, min(CASE WHEN has_ttl THEN ttl END) AS min_ttl,
@@ -179,8 +181,6 @@ KEY_TTL_FIT_SQL = with_log(
     "AS ttl_too_short_share, CASE WHEN updates_with_ttl = 0 THEN NULL ELSE ttl_too_long::DOUBLE / updates_with_ttl "
     "END AS ttl_too_long_share FROM tf", _TTL_CTES)
 
-_STORE = ("((starts_with(command, 'set') OR starts_with(command, 'add') OR starts_with(command, 'replace') "
-          "OR starts_with(command, 'cas')) AND result = 'STORED')")
 _MISS_CTES = f"""ma AS (SELECT *, {_STORE} AS st, starts_with(command, 'delete') AND result = 'DELETED' AS dl,
               {IS_GET} AS g FROM cache_log),
 mb AS (SELECT * FROM ma WHERE st OR dl OR g),
@@ -189,7 +189,7 @@ md AS (SELECT *, sum(CASE WHEN dl THEN 1 ELSE 0 END) OVER (PARTITION BY key, sse
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dels FROM mc),
 ms AS (SELECT key, sseg, time AS st_time, expire AS st_exp FROM mc WHERE st),
 mm AS (SELECT md.*, ms.st_time, ms.st_exp,
-              NOT starts_with(result, 'VALUE') AND NOT contains(result, 'ERROR') AS miss,
+              NOT starts_with(result, 'VALUE') AND NOT contains(result, 'ERROR') AND result <> '' AS miss,
               md.sseg = 0 AS cold, md.sseg > 0 AND dels > 0 AS deleted,
               md.sseg > 0 AND dels = 0 AND ms.st_exp <> 0 AND time >= CASE WHEN ms.st_exp > 2592000 THEN ms.st_exp::DOUBLE
                 WHEN ms.st_exp < 0 THEN ms.st_time ELSE ms.st_time + ms.st_exp END AS expired

@@ -20,7 +20,8 @@ def ingest_capture_incremental(spark: SparkSession, root: str, as_of=None) -> Da
     """
     state = IncrementalLog(spark, new_output_dir(spark, "ingest_capture_incremental"))
     lines, files, pools = capture_lines(spark, root), capture_files(spark, root), pool_file(spark, root)
-    first = files.where(F.col("closed_at").isNotNull()).agg(F.min("arrived_at")).first()[0]
+    arrived = F.lit(True) if as_of is None else F.col("arrived_at") <= F.lit(as_of)
+    first = files.where(F.col("closed_at").isNotNull() & arrived).agg(F.min("arrived_at")).first()[0]
     if first is not None:
         state.load(lines, files, pools, as_of=first)
     state.load(lines, files, pools, as_of=as_of)

@@ -16,13 +16,13 @@ SPAN_END = 1778630400
 def error_timeline(spark: SparkSession, root: str, start: float = SPAN_START,
                    end: float = SPAN_END) -> DataFrame:
     """Error results per tenth-second bin from ``start``."""
-    return timeline(access_log(spark, root), start, end)
+    return timeline(access_log(spark, root, hours_of=(start, end)), start, end)
 
 
 def result_timeline(spark: SparkSession, root: str, start: float = SPAN_START, end: float = SPAN_END,
                     command: str = "get", result: str = "END") -> DataFrame:
     """Rows of one command with one result (default: get misses) per tenth-second bin."""
-    return timeline(access_log(spark, root), start, end, command=command, result=result)
+    return timeline(access_log(spark, root, hours_of=(start, end)), start, end, command=command, result=result)
 
 
 def _timeline_sql(where: str) -> str:

@@ -28,6 +28,14 @@ LOG_SCHEMA = T.StructType([
     T.StructField("result", T.StringType()),
 ])
 
+# The stored log table also has the place of each line, and is partitioned by hour.
+STORED_SCHEMA = T.StructType([
+    *LOG_SCHEMA,
+    T.StructField("file_id", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("hour", T.LongType()),
+])
+
 CAPTURE_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_id", T.LongType()),

@@ -109,11 +109,13 @@ def spread(lines: DataFrame) -> DataFrame:
 def kept(parsed: DataFrame, failfast: bool = False) -> DataFrame:
     """Only the lines the loader keeps.
 
-    With ``failfast`` a malformed line fails the job instead of being dropped.
+    With ``failfast`` a line of full length whose time is not a number, or whose
+    server or client has no port, fails the job.
     """
+    usable = F.col("reason") == "ok"
     if failfast:
-        check = F.when(F.col("reason") != "ok", F.raise_error(
-            F.concat(F.lit("malformed capture line "), F.col("line_id").cast("string"),
-                     F.lit(": "), F.col("reason"))))
-        parsed = parsed.where(F.coalesce(check.isNull(), F.lit(True)))
-    return parsed.where(F.col("reason") == "ok")
+        portless = [~F.contains(_tok(tokens(F.col("line")), i), F.lit(":")) for i in (1, 2)]
+        bad = (F.col("reason") == "bad_time") | portless[0] | portless[1]
+        usable = F.when((F.col("reason") != "short") & bad, F.raise_error(
+            F.concat(F.lit("bad time or address in capture line: "), F.col("line"))).cast("boolean")).otherwise(usable)
+    return parsed.where(usable)

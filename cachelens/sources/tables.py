@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.schema import LOG_COLUMNS
+from cachelens.schema import LOG_COLUMNS, STORED_SCHEMA
 from cachelens.sources.capture import kept, parse_lines, spread
 from cachelens.sources.pools import assign_pools, pool_members
 
@@ -40,28 +40,32 @@ def export_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_store")
 
 
-def typed_log(lines: DataFrame, pools: DataFrame, keep_location: bool = False) -> DataFrame:
+def typed_log(lines: DataFrame, pools: DataFrame, keep_location: bool = False, failfast: bool = False) -> DataFrame:
     """Kept capture lines as the typed access log, tagged with pools.
 
+    With ``failfast`` a line with a bad time or address fails the load.
+
     With ``keep_location`` the ``file_id`` and ``line_no`` of every row stay.
     """
-    rows = assign_pools(kept(parse_lines(spread(lines))), pool_members(pools))
+    rows = assign_pools(kept(parse_lines(spread(lines)), failfast), pool_members(pools))
     cols = list(LOG_COLUMNS)
     if keep_location:
         cols = cols[:1] + ["file_id", "line_no"] + cols[1:]
     return rows.select(*cols)
 
 
-def access_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
+def access_log(spark: SparkSession, root: str, keep_location: bool = False,
+               hours_of: tuple[float | None, float | None] = (None, None)) -> DataFrame:
     """The typed access log of a capture folder, read from its materialized copy.
 
     Parsing is CPU-heavy and most analyses read the log along several plan
     branches, so the log is parsed once per session and input version,
     written as Parquet partitioned by hour under the shared folder, and read
     back with column pruning and pushed-down filters (see
-    :func:`materialized_log`).
+    :func:`materialized_log`). ``hours_of`` names a first and last time, in epoch
+    seconds; only the hours that touch this span are read.
     """
-    return materialized_log(spark, root, keep_location)
+    return materialized_log(spark, root, keep_location, hours_of)
 
 
 def parsed_access_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
@@ -88,7 +92,8 @@ def _fingerprint(spark: SparkSession, paths: list) -> tuple:
     return tuple(sorted(out))
 
 
-def materialized_log(spark: SparkSession, root: str, keep_location: bool = False) -> DataFrame:
+def materialized_log(spark: SparkSession, root: str, keep_location: bool = False,
+                     hours_of: tuple[float | None, float | None] = (None, None)) -> DataFrame:
     """Parse a capture folder once per session and input version; read the stored table.
 
     The stored table lives in a fresh folder under the shared folder
@@ -108,8 +113,10 @@ def materialized_log(spark: SparkSession, root: str, keep_location: bool = False
     cols = list(LOG_COLUMNS)
     if keep_location:
         cols = cols[:1] + ["file_id", "line_no"] + cols[1:]
-    return spark.read.parquet(path).select(*cols)
-
-
-def log_columns() -> list:
-    return [F.col(c) for c in LOG_COLUMNS]
+    log = spark.read.schema(STORED_SCHEMA).parquet(path)
+    first, last = hours_of
+    if first is not None:
+        log = log.where(F.col("hour") > F.lit(int(first // 1) - 3600))
+    if last is not None:
+        log = log.where(F.col("hour") <= F.lit(int(last // 1)))
+    return log.select(*cols)

@@ -16,7 +16,7 @@ from cachelens.functions.columns import floor_seconds, has_error, is_get, is_hit
 from cachelens.operators.ingest import STORED_COLUMNS, hour_of
 from cachelens.operators.profiles import bad_minute
 from cachelens.operators.segments import SEGMENT_COLUMNS, update_segments
-from cachelens.schema import CAPTURE_LINES_SCHEMA, LOG_COLUMNS, ORDER_COLUMNS
+from cachelens.schema import CAPTURE_LINES_SCHEMA, LOG_COLUMNS, ORDER_COLUMNS, STORED_SCHEMA
 from cachelens.sources.capture import parse_lines
 from cachelens.sources.pools import assign_pools, pool_members
 from cachelens.streaming.batches import latest_per_key, read_batches, write_batch
@@ -49,6 +49,7 @@ def _run(writer, checkpoint: str, timeout_s: float | None):
     q.awaitTermination(timeout_s)
     if q.isActive:
         q.stop()
+        raise TimeoutError(f"the input was not drained within {timeout_s} s; a restart goes on from {checkpoint}")
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q
@@ -69,7 +70,7 @@ def ingest_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpoint:
 
 
 def read_stream_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*LOG_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(out_dir).select(*LOG_COLUMNS)
 
 
 # ---------------------------------------------------------- minute counters
@@ -106,6 +107,7 @@ def read_minute_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------ error alerts
 
 SERVER_KEYS = ["serverIp", "serverPort", "minute"]
+_ALERT_SCHEMA = "serverIp string, serverPort int, minute timestamp, errors bigint, requests bigint"
 
 
 def error_alert_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpoint: str,
@@ -113,9 +115,10 @@ def error_alert_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpo
     """Per server minute counts in state; alert rows for minutes that are bad after each batch.
 
     ``out_dir/state`` keeps the changed counts of every batch and
-    ``out_dir/alerts`` receives one alert row per minute that is bad after
-    the batch that changed it.
+    ``out_dir/alerts`` receives one alert row per bad minute, written by the
+    first batch after which it is bad.
     """
+    spark = lines.sparkSession
     typed = typed_stream(lines, pools)
     counts = typed.groupBy("serverIp", "serverPort", floor_seconds(F.col("time"), 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(has_error()).alias("errors"))
@@ -125,7 +128,9 @@ def error_alert_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpo
         try:
             write_batch(df, f"{out_dir}/state", batch_id)
             bad = df.where(bad_minute(F.col("errors"), F.col("requests"), min_errors, min_share))
-            write_batch(bad.select(*SERVER_KEYS, "errors", "requests"), f"{out_dir}/alerts", batch_id)
+            told = read_batches(spark, f"{out_dir}/alerts", _ALERT_SCHEMA, upto=batch_id - 1).select(*SERVER_KEYS)
+            same = [bad[c].eqNullSafe(told[c]) for c in SERVER_KEYS]
+            write_batch(bad.join(told, same, "left_anti").select(*SERVER_KEYS, "errors", "requests"), f"{out_dir}/alerts", batch_id)
         finally:
             df.unpersist()
 
@@ -133,6 +138,11 @@ def error_alert_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpo
     return _run(writer, checkpoint, timeout_s)
 
 
+def sent_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alert rows as they were sent: one for each minute that was bad after some batch."""
+    return read_batches(spark, f"{out_dir}/alerts", _ALERT_SCHEMA)
+
+
 def read_error_alerts(spark: SparkSession, out_dir: str, min_errors: int = 3,
                       min_share: float = 0.2) -> DataFrame:
     """Minutes that are bad in their final counts."""
