@@ -14,12 +14,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     Later steps read the table instead of computing it again, also after an
     executor is lost, and a table without rows keeps its schema. Spark deletes
-    the shuffle files behind it when the driver collects its garbage, which is
-    done here, since the disks may be full long before the driver's memory is.
+    the shuffle files of earlier steps when the driver collects its garbage, which
+    is done here, since the disks may be full long before the driver's memory is.
     """
+    df.sparkSession.sparkContext._jvm.System.gc()
     path = new_output_dir(df.sparkSession, job)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

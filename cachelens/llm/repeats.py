@@ -105,14 +105,16 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
 def piece_rows(rows: list[tuple]) -> pa.RecordBatch:
     """Rows of (key, piece, doc, text_key, at), of which the first with each piece also has its smallest and largest document."""
-    low: dict[tuple, int] = {}
-    high: dict[tuple, int] = {}
-    for key, piece, doc, _, _ in rows:
-        low[key, piece] = min(low.get((key, piece), doc), doc)
-        high[key, piece] = max(high.get((key, piece), doc), doc)
-    ends = [(low.pop(r[:2]), high[r[:2]]) if r[:2] in low else (None, None) for r in rows]
+    ends: dict[bytes, list] = {}
+    for _, piece, doc, _, _ in rows:
+        seen = ends.setdefault(piece, [doc, doc])
+        if doc < seen[0]:
+            seen[0] = doc
+        elif doc > seen[1]:
+            seen[1] = doc
+    spoken = [ends.pop(piece, (None, None)) for _, piece, _, _, _ in rows]
     return pa.RecordBatch.from_arrays(
-        [*(pa.array(x) for x in zip(*rows)), *(pa.array(x, pa.int64()) for x in zip(*ends))],
+        [*(pa.array(x) for x in zip(*rows)), *(pa.array(x, pa.int64()) for x in zip(*spoken))],
         ["key", "piece", "doc", "text_key", "at", "low", "high"])
 
 
