@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from cachelens.session import new_output_dir
 
+#: Spark's setting that deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Later steps read the table instead of computing it again, also after an
     executor is lost, and a table without rows keeps its schema. Spark deletes
-    the shuffle files of earlier steps when the driver collects its garbage, which
-    is done here, since the disks may be full long before the driver's memory is.
+    the shuffle files of the write as soon as it ends, since nothing reads them again
+    and the disks may be full long before the driver collects its garbage.
     """
-    df.sparkSession.sparkContext._jvm.System.gc()
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_output_dir(df.sparkSession, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh_name(df: DataFrame, base: str) -> str:
