@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,11 @@ BUSY = 5_000
 #: Strings of one piece at most, so that long runs of one character stay small.
 PIECE_STRINGS = 64
 #: Bytes of text that are hashed, and of pieces that are sorted, at once; all pieces of one anchor stay together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 SORT_BLOCK = 1 << 16
+#: Bytes of texts whose anchors, and of pieces that, are put together before they leave a task.
+TEXTS_BLOCK = 4 << 20
+PIECES_BLOCK = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -70,6 +74,25 @@ def anchor_runs(text: bytes, least: int = LEAST) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def anchor_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """(place, doc, anchor, uses) of the anchors of some documents; one document speaks for all that have an anchor."""
+    ids = texts.column(0).to_numpy(zero_copy_only=False)
+    each = [np.unique(anchor_runs(t.as_py())[0]) for t in texts.column(1)]
+    found, owner = np.concatenate(each), np.repeat(ids, [len(x) for x in each])
+    order = np.lexsort((owner, found))
+    found, owner = found[order], owner[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, dtype=int)
+    sizes = np.diff(np.append(starts, len(found)))
+    speaks = np.zeros(len(found), dtype=bool)
+    speaks[starts] = True
+    uses = np.repeat(sizes, sizes).astype(np.int32)
+    order = np.argsort(owner, kind="stable")  # rows of one document together take less room in the shuffle
+    found, owner, speaks, uses = found[order], owner[order], speaks[order], uses[order]
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.where(speaks, found, found ^ (owner * 2 + 1))), pa.array(owner),
+        pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "anchor", "uses"])
+
+
 def shared_anchors(docs: DataFrame) -> DataFrame:
     """(doc, anchor, uses) of the anchors that at least two documents have.
 
@@ -79,23 +102,11 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            each = [np.unique(anchor_runs(t.as_py())[0]) for t in batch.column(1)]
-            if not each:
-                continue
-            found, owner = np.concatenate(each), np.repeat(ids, [len(x) for x in each])
-            order = np.lexsort((owner, found))
-            found, owner = found[order], owner[order]
-            starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, dtype=int)
-            sizes = np.diff(np.append(starts, len(found)))
-            speaks = np.zeros(len(found), dtype=bool)
-            speaks[starts] = True
-            uses = np.repeat(sizes, sizes).astype(np.int32)
-            order = np.argsort(owner, kind="stable")  # rows of one document together take less room in the shuffle
-            found, owner, speaks, uses = found[order], owner[order], speaks[order], uses[order]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(speaks, found, found ^ (owner * 2 + 1))), pa.array(owner),
-                pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "anchor", "uses"])
+            filled = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // TEXTS_BLOCK
+            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+            for low, high in zip(cuts, cuts[1:]):
+                if high > low:
+                    yield anchor_rows(batch.slice(low, high - low))
 
     rows = docs.select("doc", "data").mapInArrow(anchors, "place bigint, doc bigint, anchor bigint, uses int")
     return rows.selectExpr(
@@ -140,7 +151,7 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
                         key = xxhash.xxh64_intdigest(piece) - (1 << 63) if single else anchor
                         rows.append((key, piece, doc, text_key, at))
                         size += len(piece)
-                    if size > 8 * BLOCK:
+                    if size > PIECES_BLOCK:
                         yield piece_rows(rows)
                         rows, size = [], 0
         if rows:
