@@ -62,7 +62,7 @@ def string_anchors(data: np.ndarray, least: int = LEAST) -> np.ndarray:
     return (np.minimum(low[:-rest], low[rest:]) if rest else low).view(np.int64)
 
 
-def anchor_runs(text: bytes, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchor_runs(text: bytes | np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, from, until) of the runs of strings with one anchor; places count where strings start."""
     data, found = np.frombuffer(text, dtype=np.uint8), []
     for at in range(0, len(data) - least + 1, BLOCK):
@@ -74,6 +74,20 @@ def anchor_runs(text: bytes, least: int = LEAST) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``TEXTS_BLOCK`` bytes of their column ``data``."""
+    filled = np.cumsum(pc.binary_length(batch.column("data")).to_numpy(), dtype=np.int64) // TEXTS_BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low)
+
+
+def text_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, sizes) of texts that are never null, end to end."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    start = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset]
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[start:start + sizes.sum()], sizes
+
+
 def anchor_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     """(place, doc, anchor, uses) of the anchors of some documents; one document speaks for all that have an anchor."""
     ids = texts.column(0).to_numpy(zero_copy_only=False)
@@ -102,11 +116,7 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // TEXTS_BLOCK
-            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
-            for low, high in zip(cuts, cuts[1:]):
-                if high > low:
-                    yield anchor_rows(batch.slice(low, high - low))
+            yield from map(anchor_rows, blocks(batch))
 
     rows = docs.select("doc", "data").mapInArrow(anchors, "place bigint, doc bigint, anchor bigint, uses int")
     return rows.selectExpr(
@@ -114,19 +124,47 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
         "doc", "coalesce(anchor, place) as anchor", "if(anchor is null, uses, null) as uses")
 
 
-def piece_rows(rows: list[tuple]) -> pa.RecordBatch:
-    """Rows of (key, piece, doc, text_key, at), of which the first with each piece also has its smallest and largest document."""
-    ends: dict[bytes, list] = {}
-    for _, piece, doc, _, _ in rows:
-        seen = ends.setdefault(piece, [doc, doc])
-        if doc < seen[0]:
-            seen[0] = doc
-        elif doc > seen[1]:
-            seen[1] = doc
-    spoken = [ends.pop(piece, (None, None)) for _, piece, _, _, _ in rows]
-    return pa.RecordBatch.from_arrays(
-        [*(pa.array(x) for x in zip(*rows)), *(pa.array(x, pa.int64()) for x in zip(*spoken))],
-        ["key", "piece", "doc", "text_key", "at", "low", "high"])
+def piece_rows(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(key, piece, doc, text_key, at, low, high) of the parts of some documents around their shared anchors.
+
+    The first row with each piece also has the smallest and largest of its documents.
+    """
+    data, sizes = text_bytes(texts.column("data").cast(pa.binary()))
+    begins, runs = np.cumsum(sizes) - sizes, []
+    for i, (begin, size) in enumerate(zip(begins.tolist(), sizes.tolist())):
+        anchors, starts, stops = anchor_runs(data[begin:begin + size])
+        there = np.isin(anchors, texts.column("known")[i].values.to_numpy())
+        anchors = anchors[there]
+        runs.append((np.full(len(anchors), i), anchors, starts[there], stops[there],
+                     np.isin(anchors, texts.column("busy")[i].values.to_numpy())))
+    owner, anchor, start, stop, single = map(np.concatenate, zip(*runs))
+    step = np.where(single, 1, PIECE_STRINGS)
+    parts = -((start - stop) // step)
+    run = np.repeat(np.arange(len(owner)), parts)
+    at = start[run] + (np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts)) * step[run]
+    sizes = np.minimum(at + step[run], stop[run]) + LEAST - 1 - at
+    filled = np.cumsum(sizes) // PIECES_BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(run)]
+    ids, text_keys = texts.column("doc").to_numpy(), texts.column("text_key")
+    for low, high in zip(cuts, cuts[1:]):
+        if low == high:
+            continue
+        r, size = run[low:high], sizes[low:high]
+        ends = np.append(0, np.cumsum(size)).astype(np.int32)
+        places = np.arange(ends[-1], dtype=np.int32) + np.repeat((begins[owner[r]] + at[low:high] - ends[:-1]).astype(np.int32), size)
+        coded = pa.Array.from_buffers(pa.binary(), len(r), [None, pa.py_buffer(ends), pa.py_buffer(data[places])]).dictionary_encode()
+        code, doc, key = coded.indices.to_numpy(), ids[owner[r]], anchor[r]
+        alone = np.flatnonzero(single[r])
+        key[alone] = [xxhash.xxh64_intdigest(p.as_py()) - (1 << 63) for p in coded.dictionary.take(pa.array(code[alone]))]
+        least, most = np.full(len(coded.dictionary), doc.max()), np.full(len(coded.dictionary), doc.min())
+        np.minimum.at(least, code, doc)
+        np.maximum.at(most, code, doc)
+        later = np.ones(len(r), dtype=bool)
+        later[np.unique(code, return_index=True)[1]] = False
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key), coded.dictionary_decode(), pa.array(doc), text_keys.take(pa.array(owner[r])), pa.array(at[low:high]),
+             pa.array(least[code], mask=later), pa.array(most[code], mask=later)],
+            ["key", "piece", "doc", "text_key", "at", "low", "high"])
 
 
 def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -136,26 +174,9 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     piece: it has the smallest and largest of their documents as ``low`` and ``high``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        size = 0
         for batch in batches:
-            for doc, text_key, data, known, busy in zip(*(batch.column(i) for i in range(5))):
-                doc, text_key, data = doc.as_py(), text_key.as_py(), data.as_py()
-                anchors, starts, stops = anchor_runs(data)
-                there = np.isin(anchors, known.values.to_numpy())
-                many = np.isin(anchors, busy.values.to_numpy())
-                for anchor, start, stop, single in zip(*(x[there].tolist() for x in (anchors, starts, stops, many))):
-                    step = 1 if single else PIECE_STRINGS
-                    for at in range(start, stop, step):
-                        piece = data[at:min(at + step, stop) + LEAST - 1]
-                        key = xxhash.xxh64_intdigest(piece) - (1 << 63) if single else anchor
-                        rows.append((key, piece, doc, text_key, at))
-                        size += len(piece)
-                    if size > PIECES_BLOCK:
-                        yield piece_rows(rows)
-                        rows, size = [], 0
-        if rows:
-            yield piece_rows(rows)
+            for texts in blocks(batch):
+                yield from piece_rows(texts)
 
     busy = stored(shared.where(F.col("uses") > BUSY).select(F.col("anchor").alias("busy")).distinct(), "repeat_busy")
     sets = shared.join(busy, F.col("anchor") == F.col("busy"), "left").groupBy("doc").agg(
@@ -165,17 +186,25 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def suffix_order(codes: np.ndarray, least: int) -> np.ndarray:
-    """Places of the rotations of ``codes`` (numbers below 512), sorted by their first ``least`` codes or more."""
-    packed, taken = codes.astype(np.int64), 7
+    """Places of the rotations of ``codes`` (numbers below 512), sorted by their first ``least`` codes or more.
+
+    Each round sorts only the places that are still tied, by twice as many codes.
+    """
+    packed, taken, n = codes.astype(np.int64), 7, len(codes)
     for i in range(1, taken):
-        packed = (packed << 9) | np.roll(codes, -i).astype(np.int64)
+        packed = (packed << 9) | np.roll(codes, -i)
+    order = np.argsort(packed)
+    packed, rank, slots = packed[order], np.empty(n, dtype=np.int64), np.arange(n)
     while True:
-        order = np.argsort(packed)
-        if taken >= least:
+        starts = np.append(True, packed[1:] != packed[:-1])
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(starts, np.arange(len(slots)), 0))]
+        slots = slots[~(starts & np.append(starts[1:], True))]
+        if taken >= least or not len(slots):
             return order
-        rank, packed = np.empty(len(codes), dtype=np.int64), packed[order]
-        rank[order] = np.cumsum(np.append(False, packed[1:] != packed[:-1]))
-        packed = rank * len(codes) + np.roll(rank, -taken)
+        tied = order[slots]
+        packed = rank[tied] * n + rank[(tied + taken) % n]
+        again = np.argsort(packed)
+        order[slots], packed = tied[again], packed[again]
         taken *= 2
 
 
@@ -184,30 +213,37 @@ def prefix_edges(codes: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
 
     ``came`` leads from a suffix to the one without its first code. Two
     neighbours with the same first code share one code more than those two do,
-    so each pass settles the common prefixes of one more length.
+    so each pass settles the common prefixes of one more length, and only the
+    edges that the pass before found can end more of them.
     """
     transform = codes[order - 1]
-    came = np.argsort(transform, kind="stable")
+    came = np.argsort(transform, kind="stable").astype(np.int32)
     first = transform[came]
     edge = np.append(True, first[1:] != first[:-1])
-    unsettled = np.flatnonzero(~edge)
+    leads = np.empty_like(came)
+    leads[came] = np.arange(len(came), dtype=np.int32)
+    close = ~edge & (np.diff(came, prepend=-2) == 1)
+    apart = np.flatnonzero(~edge & ~close).astype(np.int32)
+    low, high = came[apart - 1], came[apart]
+    new = np.flatnonzero(edge).astype(np.int32)
     for _ in range(least - 1):
-        before = np.cumsum(edge, dtype=np.int32)
-        ends = before[came[unsettled]] != before[came[unsettled - 1]]
-        edge[unsettled[ends]] = True
-        unsettled = unsettled[~ends]
+        after = leads[new]
+        ends = new.searchsorted(low, "right") != new.searchsorted(high, "right")
+        new = np.sort(np.concatenate([after[close[after]], apart[ends]]))
+        edge[new] = True
+        apart, low, high = apart[~ends], low[~ends], high[~ends]
     return edge
 
 
-def earliest(texts: list[bytes], docs: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def earliest(texts: pa.BinaryArray, docs: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, from, until, first): for runs of strings of each text, the smallest document that has them."""
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes + 1)
-    codes = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int16) + 1
-    codes[ends - 1] = 0
+    data, sizes = text_bytes(texts)
+    ends, which = np.cumsum(sizes + 1), np.arange(len(texts))
+    codes = np.zeros(ends[-1], dtype=np.int16)  # 0 ends each text
+    codes[np.arange(len(data)) + np.repeat(which, sizes)] = data.astype(np.int16) + 1
     order = suffix_order(codes, least)
     edge = prefix_edges(codes, order, least)
-    owner = np.repeat(np.arange(len(texts)), sizes + 1)
+    owner = np.repeat(which, sizes + 1)
     low = np.minimum.reduceat(docs[owner[order]], np.flatnonzero(edge))
     first = np.empty(len(codes), dtype=np.int64)
     first[order] = low[np.cumsum(edge) - 1]
@@ -219,25 +255,32 @@ def earliest(texts: list[bytes], docs: np.ndarray, least: int = LEAST) -> tuple[
 
 def first_uses(distinct: DataFrame) -> DataFrame:
     """(key, piece_key, from, until, first) of the strings of each piece that a smaller document has."""
-    def compared(part: pd.DataFrame) -> pd.DataFrame:
-        which, start, stop, first = earliest(part["piece"].tolist(), part["low"].to_numpy())
-        found = part[["key", "piece_key"]].iloc[which].assign(start=start, stop=stop, first=first)
-        return found[first < part["high"].to_numpy()[which]]
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(part: pa.RecordBatch) -> pa.RecordBatch:
+        which, start, stop, first = earliest(part.column("piece").cast(pa.binary()), part.column("low").to_numpy())
+        again = first < part.column("high").to_numpy()[which]
+        taken = pa.array(which[again])
+        return pa.RecordBatch.from_arrays(
+            [part.column("key").take(taken), part.column("piece_key").take(taken),
+             *(pa.array(x[again].astype(np.int64)) for x in (start, stop, first))],
+            ["key", "piece_key", "start", "stop", "first"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch])
-            keys, filled = rows["key"].to_numpy(), np.cumsum(rows["piece"].str.len().to_numpy()) // SORT_BLOCK
+            if not batch.num_rows:
+                continue
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            keys = rows.column("key").to_numpy()
+            filled = np.cumsum(pc.binary_length(rows.column("piece")).to_numpy(), dtype=np.int64) // SORT_BLOCK
             starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-            cuts = starts[np.append(True, filled[starts[1:]] != filled[starts[:-1]])]
+            cuts = starts[np.append(True, filled[starts[1:]] != filled[starts[:-1]])].tolist()
             for low, high in zip(cuts, cuts[1:]):
-                yield compared(rows.iloc[low:high])
-            held = rows.iloc[cuts[-1]:]
+                yield compared(rows.slice(low, high - low))
+            held = rows.slice(cuts[-1])
         if held is not None:
             yield compared(held)
 
-    return distinct.sortWithinPartitions("key").mapInPandas(
+    return distinct.sortWithinPartitions("key").mapInArrow(
         join, "key bigint, piece_key bigint, start bigint, stop bigint, first bigint")
 
 
