@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cachelens.functions.columns import int_token
 from cachelens.schema import LOG_COLUMNS, STORED_SCHEMA
-from cachelens.sources.capture import kept, parse_lines, spread
+from cachelens.sources.capture import kept, parse_lines, spread, tokens
 from cachelens.sources.pools import assign_pools, pool_members
 
 
@@ -73,6 +74,18 @@ def parsed_access_log(spark: SparkSession, root: str, keep_location: bool = Fals
     return typed_log(capture_lines(spark, root), pool_file(spark, root), keep_location)
 
 
+def session_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows, without pools, of the capture whose clients renew values with touch.
+
+    Unlike in the access log, ``expire`` also has the new expire time of a touch.
+    """
+    lines = read_table(spark, root, "session_lines").select(
+        "line_id", F.lit(0).cast("bigint").alias("file_id"), F.col("line_id").alias("line_no"), "line")
+    renewed = int_token(F.get(tokens(F.col("line")), 6))
+    return kept(parse_lines(spread(lines))).withColumn(
+        "expire", F.when(F.col("command") == "touch", renewed).otherwise(F.col("expire")))
+
+
 # (application id, folder, input fingerprint) -> path of the materialized log
 _MATERIALIZED: dict = {}
 

@@ -1,13 +1,12 @@
 """Shared test helpers: comparing DataFrames with DuckDB results, building logs."""
 
-import math
 
 import duckdb
 import pandas as pd
 
 from cachelens.schema import LOG_SCHEMA
 
-TABLES = ["capture_lines", "capture_files", "pool_file", "export_store"]
+TABLES = ["capture_lines", "capture_files", "pool_file", "export_store", "session_lines"]
 
 
 def duck(root: str):
@@ -25,10 +24,8 @@ def norm(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = s.astype("datetime64[us]").astype("int64")
-        elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
-        elif pd.api.types.is_bool_dtype(df[c]):
-            df[c] = df[c].astype(int)
+        elif df[c].dtype == object or pd.api.types.is_bool_dtype(df[c]):
+            df[c] = df[c].astype(object).map(lambda v: None if v is None or pd.isna(v) else str(v))
         elif pd.api.types.is_float_dtype(df[c]):
             df[c] = df[c].round(9)
     df = df.astype(object).where(pd.notna(df), None)
