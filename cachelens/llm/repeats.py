@@ -93,15 +93,13 @@ def anchor_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     ids = texts.column(0).to_numpy(zero_copy_only=False)
     each = [np.unique(anchor_runs(t.as_py())[0]) for t in texts.column(1)]
     found, owner = np.concatenate(each), np.repeat(ids, [len(x) for x in each])
-    order = np.lexsort((owner, found))
-    found, owner = found[order], owner[order]
-    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, dtype=int)
+    order = np.argsort(found)
+    ranked = found[order]
+    starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(found) else np.zeros(0, dtype=int)
     sizes = np.diff(np.append(starts, len(found)))
-    speaks = np.zeros(len(found), dtype=bool)
-    speaks[starts] = True
-    uses = np.repeat(sizes, sizes).astype(np.int32)
-    order = np.argsort(owner, kind="stable")  # rows of one document together take less room in the shuffle
-    found, owner, speaks, uses = found[order], owner[order], speaks[order], uses[order]
+    speaks, uses = np.zeros(len(found), dtype=bool), np.empty(len(found), dtype=np.int32)
+    speaks[order[starts]] = True
+    uses[order] = np.repeat(sizes, sizes)
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(speaks, found, found ^ (owner * 2 + 1))), pa.array(owner),
         pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "anchor", "uses"])
