@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HIDDEN = frozenset("script style template noscript head title textarea select option button svg iframe object".split())
+#: Elements that leave an open head open, whose end tag may be missing; any other one, and text, is part of the body.
+IN_HEAD = frozenset("head title style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -64,10 +66,15 @@ class BlockParser(HTMLParser):
             self.blocks.append((around, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
             self.parts.append(" ")
             return
+        if tag == "body" or tag not in IN_HEAD and self.in_head():
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.flush()
             if any(t == "p" for t, _ in self.open[-8:]):
@@ -91,6 +98,8 @@ class BlockParser(HTMLParser):
         del self.open[place:]
 
     def handle_data(self, data):
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.parts.append(data)
             if any(t == "a" for t, _ in self.open[-4:]):

@@ -23,6 +23,13 @@ def test_main_text(spark):
     assert pages.page_texts(table.limit(0)).count() == 0
 
 
+def test_an_open_head_ends_where_the_body_starts():
+    model = pages.train()
+    for start in ("<html><head><title>T</title><meta charset=utf-8><script>var a;</script><body>", "<head><title>T</title><link href=x>"):
+        assert pages.main_text(f"{start}<article><p>{LONG}</article>", model) == LONG
+    assert [text for _, text, _ in pages.blocks("<head><title>T</title>\nFerry<p>Tide")] == ["Ferry", "Tide"]
+
+
 def test_layouts_are_learned():
     model = pages.train()
     for line in pages.LAYOUTS.strip().splitlines():
