@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +25,6 @@ TOPICS = {
 }
 KEEP = 0.5
 FLATTEN = 0.7
-MAX_CELLS = 200_000
 
 
 def topic_of(text: Column, topics: Mapping[str, tuple[str, ...]] = TOPICS) -> Column:
@@ -46,51 +43,63 @@ def tokens_of(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
 
 
-def target_shares(tokens: pd.Series, wanted: Mapping[str, float] | None, flatten: float = FLATTEN) -> pd.Series:
-    """Target share of each category: as wanted; categories not named divide the rest by their tokens.
+def with_targets(cells: DataFrame, dimension: str, wanted: Mapping[str, float] | None, flatten: float = FLATTEN) -> DataFrame:
+    """The cells with the target share of their category: as wanted; categories not named divide the rest by their tokens.
 
     Without any wish the shares are tokens to the power ``flatten``, which
     lifts small categories and lowers large ones.
     """
+    found = cells.groupBy(dimension).agg(F.sum("tokens").cast("double").alias("all"))
     if wanted is None:
-        share = tokens.astype(float) ** flatten
+        share = F.pow("all", F.lit(flatten))
     else:
-        share = tokens.astype(float).copy()
-        named = share.index.isin(list(wanted))
-        rest = max(0.0, 1 - sum(wanted[c] for c in share.index[named]))
-        share[~named] *= rest / max(share[~named].sum(), 1e-300)
-        share[named] = [float(wanted[c]) for c in share.index[named]]
-    return share / share.sum() if share.sum() else share
-
-
-def rake(cells: pd.DataFrame, targets: Mapping[str, pd.Series], rounds: int = 500, within: float = 1e-9) -> np.ndarray:
-    """Token weights of the cells, summing to 1, whose marginals meet the targets as closely as they can."""
-    weight = cells["tokens"].to_numpy(dtype=float)
-    weight = weight / max(weight.sum(), 1)
-    codes = {d: pd.Categorical(cells[d], categories=targets[d].index).codes for d in targets}
+        named = cells.sparkSession.createDataFrame([(c, float(x)) for c, x in wanted.items()], f"{dimension} string, wanted double")
+        found = found.join(named, dimension, "left")
+        given, others = found.agg(F.sum("wanted"), F.sum(F.when(F.col("wanted").isNull(), F.col("all")))).first()
+        share = F.coalesce("wanted", F.col("all") * (max(0.0, 1 - (given or 0)) / max(others or 0, 1e-300)))
+    total = found.agg(F.sum(share)).first()[0] or 1.0
+    return cells.join(found.select(dimension, (share / total).alias(f"{dimension}_target")), dimension)
+
+
+def rake(cells: DataFrame, rounds: int = 500, within: float = 1e-9) -> DataFrame:
+    """The cells with ``cell_weight``, token weights summing to 1 whose marginals meet the targets as closely as they can.
+
+    Weights stay in a table; each step sums them by one dimension and joins the sums back.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    columns = cells.columns
+    cells = cells.withColumn("cell_weight", F.col("tokens") / F.lit(float(total)))
     for _ in range(rounds):
-        off = 0.0
-        for d, target in targets.items():
-            now = np.bincount(codes[d], weights=weight, minlength=len(target))
-            off = max(off, np.abs(now - target.to_numpy()).max(initial=0))
-            weight = weight * np.divide(target.to_numpy(), now, out=np.zeros(len(now)), where=now > 0)[codes[d]]
-        if off < within:
+        cells = cells.withColumn("off", F.lit(0.0))
+        for d in DIMENSIONS:
+            now, target = F.col("now"), F.col(f"{d}_target")
+            cells = cells.join(cells.groupBy(d).agg(F.sum("cell_weight").alias("now")), d).select(
+                *columns, F.when(now > 0, F.col("cell_weight") * (target / now)).otherwise(0.0).alias("cell_weight"),
+                F.greatest("off", F.abs(now - target)).alias("off"))
+        cells = stored(cells, "mixture_weights")
+        if (cells.agg(F.max("off")).first()[0] or 0) < within:
             break
-    return weight
+    return cells.drop("off")
 
 
-def probabilities(tokens: np.ndarray, weight: np.ndarray, keep: float = KEEP) -> np.ndarray:
-    """Probability per cell, at most 1, with expected tokens in proportion to the weights and ``keep`` of all in sum.
+def with_probabilities(cells: DataFrame, keep: float = KEEP) -> DataFrame:
+    """The cells with ``probability``, at most 1: expected tokens in proportion to the weights, and ``keep`` of all in sum.
 
-    Cells that would need more than all their documents give all; the others make up for it.
+    Cells that would need more than all their documents give all; the others
+    make up for it. Each pass raises the common scale by what the full cells
+    lack, until no further cell is full.
     """
-    rate = np.divide(weight * tokens.sum(), tokens, out=np.zeros(len(tokens)), where=tokens > 0)
-    low, high = 0.0, 1 / max(rate[rate > 0].min(initial=1), 1e-12)
-    for _ in range(100):
-        scale = (low + high) / 2
-        enough = (np.minimum(1, scale * rate) * tokens).sum() >= keep * tokens.sum()
-        low, high = (low, scale) if enough else (scale, high)
-    return np.where(tokens > 0, np.minimum(1, high * rate), keep)
+    total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    rate, scale = F.col("cell_weight") * total / F.nullif("tokens", F.lit(0)), 0.0
+    while True:
+        full = rate * scale >= 1
+        given, others = cells.where("tokens > 0").agg(
+            F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("cell_weight")))).first()
+        wanted = (keep * total - (given or 0)) / (others * total) if others else 0.0
+        if wanted <= scale * (1 + 1e-12):
+            break
+        scale = wanted
+    return cells.withColumn("probability", F.when(F.col("tokens") > 0, F.least(F.lit(1.0), rate * scale)).otherwise(keep))
 
 
 def described(docs: DataFrame, text: str, key: str) -> dict[str, Column]:
@@ -102,16 +111,12 @@ def described(docs: DataFrame, text: str, key: str) -> dict[str, Column]:
 
 
 def rates(documents: DataFrame, keep: float, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:
-    """(source, lang, topic, cell_weight, probability) of each cell; raises ValueError beyond ``MAX_CELLS``."""
-    cells = documents.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).limit(MAX_CELLS + 1).toPandas()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"over {MAX_CELLS} combinations of source, lang and topic: group small sources first")
-    shares = {d: target_shares(cells.groupby(d)["tokens"].sum(), (targets or {}).get(d)) for d in DIMENSIONS}
-    cells["cell_weight"] = rake(cells, shares)
-    cells["probability"] = probabilities(cells["tokens"].to_numpy(dtype=float), cells["cell_weight"].to_numpy(), keep)
-    return documents.sparkSession.createDataFrame(
-        cells[[*DIMENSIONS, "cell_weight", "probability"]],
-        "source string, lang string, topic string, cell_weight double, probability double")
+    """(source, lang, topic, cell_weight, probability) of each cell."""
+    cells = stored(documents.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixture_tokens")
+    aimed = cells
+    for d in DIMENSIONS:
+        aimed = with_targets(aimed, d, (targets or {}).get(d))
+    return with_probabilities(rake(stored(aimed, "mixture_targets")), keep).select(*DIMENSIONS, "cell_weight", "probability")
 
 
 def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float = KEEP,
@@ -125,7 +130,7 @@ def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float
     """
     known = stored(docs.select(F.col(key).alias("doc_id"), *[
         c.alias(n) for n, c in described(docs, text, key).items()]), "mixture_cells")
-    return known.join(F.broadcast(rates(known, keep, targets)), list(DIMENSIONS)).select(
+    return known.join(rates(known, keep, targets), list(DIMENSIONS)).select(
         "doc_id", *DIMENSIONS, "n_tokens", "cell_weight", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
@@ -136,5 +141,5 @@ def sampled(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: floa
     found = rates(docs.select(*[known[n].alias(n) for n in (*DIMENSIONS, "n_tokens")]), keep, targets)
     cell, chance = fresh_name(docs, "cell"), fresh_name(docs, "chance")
     found = found.select(F.struct(*DIMENSIONS).alias(cell), F.col("probability").alias(chance))
-    return docs.withColumn(cell, F.struct(*[known[d].alias(d) for d in DIMENSIONS])).join(F.broadcast(found), cell).where(
+    return docs.withColumn(cell, F.struct(*[known[d].alias(d) for d in DIMENSIONS])).join(found, cell).where(
         known["draw"] < F.col(chance)).drop(cell, chance)

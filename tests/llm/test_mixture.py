@@ -14,18 +14,29 @@ from cachelens.llm import mixture
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 
-def test_rake_meets_all_marginals():
+def test_rake_meets_all_marginals(spark):
     rng = np.random.default_rng(1)
-    cells = pd.DataFrame([(s, g, t, rng.integers(1, 1000)) for s in "abc" for g in "xy" for t in "pq"],
-                         columns=["source", "lang", "topic", "tokens"])
-    targets = {"source": pd.Series({"a": .5, "b": .3, "c": .2}), "lang": pd.Series({"x": .9, "y": .1}), "topic": pd.Series({"p": .4, "q": .6})}
-    weight = mixture.rake(cells, targets)
+    cells = spark.createDataFrame([(s, g, t, int(rng.integers(1, 1000))) for s in "abc" for g in "xy" for t in "pq"],
+                                  "source string, lang string, topic string, tokens bigint")
+    targets = {"source": {"a": .5, "b": .3, "c": .2}, "lang": {"x": .9, "y": .1}, "topic": {"p": .4, "q": .6}}
     for d, target in targets.items():
-        assert np.allclose(pd.Series(weight).groupby(cells[d]).sum(), target, atol=1e-6)
-    tokens = cells["tokens"].to_numpy(dtype=float)
-    chance = mixture.probabilities(tokens, weight, 0.05)
+        cells = mixture.with_targets(cells, d, target)
+    raked = mixture.rake(cells)
+    found = mixture.with_probabilities(raked, 0.05).toPandas()
+    for d, target in targets.items():
+        assert np.allclose(found.groupby(d)["cell_weight"].sum(), pd.Series(target), atol=1e-6)
+    tokens, chance = found["tokens"].to_numpy(dtype=float), found["probability"].to_numpy()
     assert np.isclose((chance * tokens).sum(), 0.05 * tokens.sum()) and chance.max() < 1
-    assert np.allclose(chance * tokens / (chance * tokens).sum(), weight)
+    assert np.allclose(chance * tokens / (chance * tokens).sum(), found["cell_weight"])
+    most = mixture.with_probabilities(raked, 0.7).toPandas()
+    tokens, chance = most["tokens"].to_numpy(dtype=float), most["probability"].to_numpy()
+    assert np.isclose((chance * tokens).sum(), 0.7 * tokens.sum()) and chance.max() == 1
+
+
+def test_more_sources_than_fit_one_table_of_cells(spark):
+    docs = spark.range(210_000).selectExpr("id as doc_id", "'some words' as text", "concat('site', id, '.example') as source", "'en' as lang")
+    got = mixture.mixed(docs, keep=0.2).agg(F.count("*"), F.avg("probability"), F.sum("cell_weight")).first()
+    assert got[0] == 210_000 and np.allclose(got[1:], (0.2, 1))
 
 
 def test_sampled_tokens_follow_the_targets(spark):
