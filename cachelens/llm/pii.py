@@ -20,6 +20,25 @@ CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
 
 
+#: Characters of an IBAN and the countries that use so many.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """IBANs in one piece or in groups of four; the country fixes the length, so that a word behind one is no part of it."""
+    def rest(size: int) -> str:
+        groups, last = divmod(size - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    sizes = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{rest(size)}" for size, countries in IBAN_SIZES.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sizes})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: pattern, a text every match needs, score alone, and the words that add to it."""
@@ -39,7 +58,7 @@ KINDS = (
     # a whole run of 12 to 19 digits with single blanks or hyphens in between
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){11,18}+(?![ -]?[0-9])", 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "tel|phone|call|mobile|fax", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.8, "iban|account|bank"),
+    Kind("iban", iban_pattern(), 0.8, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"social|\bssn\b|insurance", "-", certain=False),
 )
 BASE = ("email", "ip", "card", "phone")

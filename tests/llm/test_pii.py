@@ -50,3 +50,10 @@ def test_checks_and_context_decide_on_further_kinds(spark):
     found = spans(spark, texts)
     assert [[s.kind for s in found[i]] for i in range(4)] == [["iban"], [], ["ssn"], []]
     assert found[4][0].score > found[5][0].score
+
+
+def test_a_word_behind_an_iban_is_no_part_of_it(spark):
+    ibans = ["AT611904300234573201", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "NO9386011117947", "DE89 3704 0044 0532 0130 00"]
+    found = spans(spark, [f"{iban} {word}" for iban in ibans for word in ("BIC OPSKATWW", "BIC", "EUR 5", "")])
+    assert [[(s.kind, s.start, s.end) for s in found[i] if s.kind == "iban"] for i in range(20)] == [
+        [("iban", 0, len(iban))] for iban in ibans for _ in range(4)]
