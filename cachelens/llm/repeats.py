@@ -89,10 +89,12 @@ def text_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
-    """(place, doc, anchor, uses) of the anchors of some documents; one document speaks for all that have an anchor."""
-    ids = texts.column(0).to_numpy(zero_copy_only=False)
-    each = [np.unique(anchor_runs(t.as_py())[0]) for t in texts.column(1)]
-    found, owner = np.concatenate(each), np.repeat(ids, [len(x) for x in each])
+    """(place, doc, text_key, anchor, uses) of the anchors of some documents; one document speaks for all that have an anchor."""
+    ids, text_keys = (texts.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "text_key"))
+    each = [np.unique(anchor_runs(t.as_py())[0]) for t in texts.column("data")]
+    found, owner = np.concatenate(each), np.repeat(np.arange(len(each)), [len(x) for x in each])
+    # odd, so never the place of the anchor itself; apart for documents that share an id or a text
+    apart = ((ids ^ text_keys ^ np.arange(len(ids))) * 2 + 1)[owner]
     order = np.argsort(found)
     ranked = found[order]
     starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(found) else np.zeros(0, dtype=int)
@@ -101,12 +103,14 @@ def anchor_rows(texts: pa.RecordBatch) -> pa.RecordBatch:
     speaks[order[starts]] = True
     uses[order] = np.repeat(sizes, sizes)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(speaks, found, found ^ (owner * 2 + 1))), pa.array(owner),
-        pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "anchor", "uses"])
+        pa.array(np.where(speaks, found, found ^ apart)), pa.array(ids[owner]), pa.array(text_keys[owner]),
+        pa.array(found, mask=speaks), pa.array(uses)], ["place", "doc", "text_key", "anchor", "uses"])
 
 
 def shared_anchors(docs: DataFrame) -> DataFrame:
-    """(doc, anchor, uses) of the anchors that at least two documents have.
+    """(doc, text_key, anchor, uses) of the anchors that at least two documents have.
+
+    Documents without an id share one number, so the text key keeps them apart.
 
     Of the documents that a task sees together, one speaks for all that have
     an anchor, so that an anchor of very many documents is few rows in the
@@ -116,10 +120,10 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield from map(anchor_rows, blocks(batch))
 
-    rows = docs.select("doc", "data").mapInArrow(anchors, "place bigint, doc bigint, anchor bigint, uses int")
+    rows = docs.select("doc", "text_key", "data").mapInArrow(anchors, "place bigint, doc bigint, text_key bigint, anchor bigint, uses int")
     return rows.selectExpr(
-        "doc", "anchor", "place", "sum(uses) over (partition by place) as uses").where("uses > 1").selectExpr(
-        "doc", "coalesce(anchor, place) as anchor", "if(anchor is null, uses, null) as uses")
+        "doc", "text_key", "anchor", "place", "sum(uses) over (partition by place) as uses").where("uses > 1").selectExpr(
+        "doc", "text_key", "coalesce(anchor, place) as anchor", "if(anchor is null, uses, null) as uses")
 
 
 def piece_rows(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -177,9 +181,9 @@ def pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 yield from piece_rows(texts)
 
     busy = stored(shared.where(F.col("uses") > BUSY).select(F.col("anchor").alias("busy")).distinct(), "repeat_busy")
-    sets = shared.join(busy, F.col("anchor") == F.col("busy"), "left").groupBy("doc").agg(
+    sets = shared.join(busy, F.col("anchor") == F.col("busy"), "left").groupBy("doc", "text_key").agg(
         F.collect_set("anchor").alias("known"), F.collect_set("busy").alias("busy"))
-    return docs.join(sets, "doc").select("doc", "text_key", "data", "known", "busy").mapInArrow(
+    return docs.join(sets, ["doc", "text_key"]).select("doc", "text_key", "data", "known", "busy").mapInArrow(
         cut, "key bigint, piece binary, doc bigint, text_key bigint, at bigint, low bigint, high bigint")
 
 

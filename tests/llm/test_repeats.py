@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cachelens.llm import repeats
 
@@ -52,3 +53,13 @@ def test_blocks_do_not_change_the_strings_covered(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
     anchors, starts, stops = repeats.anchor_runs(data)
     assert np.array_equal(np.repeat(anchors, stops - starts), whole)
+
+
+def test_documents_without_an_id_keep_their_own_anchors(spark):
+    passages = ["".join(chr(97 + (i * i * (n + 3) + i // 7) % 26) for i in range(90)) for n in range(6)]
+    docs = spark.createDataFrame(
+        [(i, i, p.encode()) for i, p in enumerate(passages)] + [((1 << 62) - 1, 100 + i, f"{p} {i}".encode()) for i, p in enumerate(passages)],
+        "doc bigint, text_key bigint, data binary")
+    own = {r.text_key: set(repeats.anchor_runs(bytes(r.data))[0].tolist()) for r in docs.collect()}
+    found = repeats.shared_anchors(docs).groupBy("doc", "text_key").agg(F.collect_set("anchor").alias("known")).collect()
+    assert len(found) == 12 and all(r.known and set(r.known) <= own[r.text_key] for r in found)
