@@ -1,6 +1,7 @@
 """Toxicity scores from a weighted lexicon matched by an Aho-Corasick automaton.
 
-The lexicon is learned from labelled documents: word beginnings that are much
+The lexicon is learned from labelled documents: word beginnings, short whole
+words and, in scripts without spaces, strings of a few characters that are much
 more frequent in toxic documents than in others, weighted by their log odds.
 Before matching, letters that only look Latin and digits that stand for
 letters are folded. Matches inside harmless phrases do not count, and the sum
@@ -10,6 +11,7 @@ is put in relation to the length of the text.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,6 +42,10 @@ SEED_TERMS = (
 SEED_WEIGHT = 3.0
 SAMPLE_ROWS = 6000
 PREFIX = range(4, 13)
+#: Characters of the strings that stand for words in scripts without spaces.
+STRINGS = range(1, 5)
+#: Runs of Thai, Lao, Burmese, Khmer, Japanese and Chinese letters.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]+")
 
 _FOLD = (
     {c: " " for c in range(128) if not chr(c).isalnum() and chr(c) not in SUBSTITUTES[0]}
@@ -48,18 +54,31 @@ _FOLD = (
 
 
 def fold(text: str | None) -> str:
-    """Lower case, look-alikes and substitutes as Latin letters, other ASCII signs as spaces."""
-    return f" {(text or '').lower().translate(_FOLD)} "
+    """Lower case, look-alikes and substitutes as Latin letters, other ASCII signs as spaces, and spaces around runs without any."""
+    folded = (text or "").lower().translate(_FOLD)
+    return f" {folded if folded.isascii() else SPACELESS.sub(r' \g<0> ', folded)} "
 
 
 def beginnings(text: str | None) -> set[str]:
-    """The distinct word beginnings of a text; shorter words whole."""
+    """The distinct word beginnings of a text; shorter words whole, with a closing space; short strings of scripts without spaces."""
     found = set()
     for word in set(fold(text).split()):
-        found.update(word[:k] for k in PREFIX if k <= len(word))
+        if SPACELESS.match(word):
+            found.update(word[i:i + k] for k in STRINGS for i in range(len(word) - k + 1))
+        elif len(word) < PREFIX[0]:
+            found.add(f"{word} ")
+        else:
+            found.update(word[:k] for k in PREFIX if k <= len(word))
     return found
 
 
+def shorter(term: str) -> set[str]:
+    """The terms that match wherever ``term`` does."""
+    if SPACELESS.match(term):
+        return {term[i:i + k] for k in STRINGS if k < len(term) for i in range(len(term) - k + 1)}
+    return {term[:k] for k in PREFIX if k < len(term)}
+
+
 def sketch(text: str | None, seed: int) -> int:
     """Min-hash of the five-word shingles: near copies of a document mostly share it, other documents do not."""
     words = fold(text).split()
@@ -79,7 +98,7 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
-            found.add_word(f" {term}", (len(term), weight))
+            found.add_word(term if SPACELESS.match(term) else f" {term}", (len(term), weight))
         for phrase in self.exceptions:
             found.add_word(fold(phrase), (len(phrase), None))
         if not len(found):
@@ -88,7 +107,7 @@ class Lexicon:
         return found
 
     def rate(self, text: str | None, automaton: ahocorasick.Automaton) -> float:
-        """Log of the weight of all matches per thousand words; 0 without a match."""
+        """Log of the weight of all matches per thousand words, two letters each in scripts without spaces; 0 without a match."""
         folded = fold(text)
         total, harmless = [], []
         for end, (size, weight) in automaton.iter(folded):
@@ -100,7 +119,8 @@ class Lexicon:
             total = [(e, w) for e, w in total if not any(a <= e <= b for a, b in harmless)]
         if not total:
             return 0.0
-        return math.log1p(1000 * sum(w for _, w in total) / (len(folded.split()) + 20))
+        words = len(folded.split()) + sum((len(run) - 1) // 2 for run in SPACELESS.findall(folded))
+        return math.log1p(1000 * sum(w for _, w in total) / (words + 20))
 
     def score(self, text: Column) -> Column:
         """Probability, 0 to 1, that a text is toxic; null and empty texts get the score of a text without matches."""
@@ -131,11 +151,13 @@ def select_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
             if a >= max(4, toxic / 100) and a * clean > 20 * b * toxic and evidence(a, b) >= 24}
     longer: Counter = Counter()
     for term, (a, _) in good.items():
-        longer[term[:-1]] = max(longer[term[:-1]], a)
+        for part in shorter(term):
+            if len(part) == len(term) - 1:
+                longer[part] = max(longer[part], a)
     kept: dict[str, float] = {}
     for term in sorted(good, key=len):
         a, b = good[term]
-        if longer[term] < 0.9 * a and not any(term[:k] in kept for k in PREFIX if k < len(term)):
+        if longer[term] < 0.9 * a and not shorter(term) & kept.keys():
             kept[term] = math.log((a + 0.5) / (toxic + 1)) - math.log((b + 0.5) / (clean + 1))
     return kept
 

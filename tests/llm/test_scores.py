@@ -33,6 +33,22 @@ def test_toxic_terms_are_learned_and_folded(spark):
     assert all(0 <= v <= 1 for v in got.values())
 
 
+def test_short_words_and_scripts_without_spaces(spark):
+    def rows(mark, others):  # made-up words and strings, no real insults
+        return [(others(i, mark if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    rng = random.Random(2)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    chinese = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(200)]
+    latin = [" ".join(rng.choice(PLAIN) + str(rng.randrange(30)) for _ in range(40)) for _ in range(200)]
+    for mark, others, hit, miss in (
+            ("zog", lambda i, m: f"{latin[i]} {m} {latin[i - 1]}", "you zog!", "you zogan"),
+            ("바부", lambda i, m: f"{latin[i]} {m} {latin[i - 1]}", "너 바부.", "너 바람"),
+            ("龘齉", lambda i, m: f"{chinese[i]}{m}{chinese[i - 1]}", f"{chinese[0][:9]}龘齉{chinese[1][:9]}", chinese[0])):
+        lexicon = toxicity.fit(spark.createDataFrame(rows(mark, others), "text string, label int"))
+        automaton = lexicon.automaton()
+        assert lexicon.rate(hit, automaton) > 0 == lexicon.rate(miss, automaton), mark
+
+
 def test_without_labels_the_seed_terms_count(spark):
     lexicon = toxicity.fit(labelled(spark).limit(0))
     rows = spark.createDataFrame([("you idiot",), ("you there",), (None,)], "text string")
