@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import chat, decontaminate, exact_dedup, mixture, pages, pii, quality, repeats, simhash, toxicity
+from cachelens.llm import chat, decontaminate, exact_dedup, manifest, mixture, pages, pii, quality, repeats, simhash, toxicity
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -81,3 +81,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.without_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tampering_drill(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, and a drill: half of them lose their line breaks, and the proofs must show which."""
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = manifest.proofs(table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": joined})
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", "./", ""), 256).alias("proof_sha256"),
+                        "folded_root", "verified")
