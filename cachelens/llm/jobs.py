@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import chat, decontaminate, exact_dedup, manifest, mixture, pages, pii, quality, repeats, simhash, toxicity
+from cachelens.llm import chat, decontaminate, exact_dedup, manifest, mixture, pages, phrases, pii, quality, repeats, simhash, toxicity
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -89,3 +89,8 @@ def tampering_drill(spark: SparkSession, root: str) -> DataFrame:
     found = manifest.proofs(table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": joined})
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", "./", ""), 256).alias("proof_sha256"),
                         "folded_root", "verified")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, root, "documents"))
