@@ -75,3 +75,19 @@ def fit_curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         if np.abs(step).max() < 1e-6:
             break
     return float(w[0]), float(w[1])
+
+
+def bit_table(marks: DataFrame, bits: int = 27) -> np.ndarray:
+    """Bit table of fixed size with all 64-bit hashes in the column ``mark``; others are in it by chance only."""
+    place = F.shiftrightunsigned("mark", 64 - bits)
+    found = marks.groupBy(F.shiftright(place, 6).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast((mark >>> {64 - bits}) & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), dtype=np.uint64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def listed(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which of the unsigned ``marks`` are in a bit table."""
+    place = marks >> np.uint64(64 - (len(table).bit_length() + 5))
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)

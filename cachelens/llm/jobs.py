@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachelens.llm import chat, decontaminate, exact_dedup, manifest, mixture, pages, phrases, pii, quality, repeats, simhash, toxicity
+from cachelens.llm import (
+    chat, decontaminate, exact_dedup, manifest, mixture, ngram_join, pages, phrases, pii, quality, repeats, simhash, toxicity,
+)
 from cachelens.llm.common import held_out, labelled_sample
 
 
@@ -94,3 +96,8 @@ def tampering_drill(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its number of word shingles and its group of documents that share nine tenths of them."""
+    return ngram_join.similar(table(spark, root, "documents"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cachelens.llm.common import stored
+from cachelens.llm.common import bit_table, listed, stored
 
 LEAST = 100
 MOST_WORDS = 5
@@ -33,8 +33,6 @@ TOP = 2000
 #: Bytes of text in one shard, and of those split into words at once.
 SHARD = 12 << 20
 SLICE = 1 << 20
-#: Bits of the table of frequent words and pairs: 16 MB.
-TABLE_BITS = 27
 #: ASCII capitals become small letters, ends of pieces a full stop, tabs a space.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b",;:!?\n\x0b\x0c\r\t", bytes(range(97, 123)) + b"." * 9 + b" ")
 
@@ -120,7 +118,7 @@ def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str,
         yield taken(lang)
 
 
-def frequent_table(texts: DataFrame, least: int, shard: int, bits: int = TABLE_BITS) -> np.ndarray:
+def frequent_table(texts: DataFrame, least: int, shard: int) -> np.ndarray:
     """Bit table with the hash of every word and pair that occurs ``least`` times, and few others."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words in shards(batches, shard):
@@ -131,16 +129,7 @@ def frequent_table(texts: DataFrame, least: int, shard: int, bits: int = TABLE_B
 
     # dealt out first: within a task nearly all marks differ, so adding them up there gains nothing
     frequent = texts.mapInArrow(counted, "mark bigint, n bigint").repartition("mark").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.shiftrightunsigned("mark", 64 - bits)
-    found = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark >>> %d & 63 as int))" % (64 - bits))).alias("bits")).toArrow()
-    table = np.zeros(1 << (bits - 6), dtype=np.uint64)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
-
-
-def _listed(table: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    place = marks >> np.uint64(64 - (len(table).bit_length() + 5))
-    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return bit_table(frequent)
 
 
 def thinned(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
@@ -166,11 +155,11 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
         for name, ids, words in shards(batches, shard):
             hashes, uses = _hashes(words, name), np.bincount(ids, minlength=len(words))
             yield rows(name, 0, pa.array([""]), np.array([uses[1:].sum()]))
-            known = _listed(table.value, hashes)
+            known = listed(table.value, hashes)
             known[0] = False
             yield rows(name, 1, words.take(pa.array(np.flatnonzero(known))), uses[known])
             left, right = ids[:-1], ids[1:]
-            follows = (left != 0) & (right != 0) & _listed(table.value, _pairs(hashes, left, right))
+            follows = (left != 0) & (right != 0) & listed(table.value, _pairs(hashes, left, right))
             ids = thinned(ids, np.append(follows, False))
             for size, at, counts in WordIndex(ids, most).phrases():
                 if size > 1:
