@@ -2,13 +2,20 @@
 
 A page is parsed into its leaf blocks. Their features are the names of the
 elements around them (tags, classes and ids) and the look of their text. A
-linear chain over "main text" and "other" is trained on the labelled layouts
-below and decoded by Viterbi, so that neighbours help where a block alone is unclear.
+linear chain over "main text" and "other" is trained on labelled layouts, those
+below and others composed of usual parts of pages, and decoded by Viterbi, so
+that neighbours help where a block alone is unclear.
+
+A name that stands around nearly the whole page says little about a single
+block: a wrapper called "header" doesn't make an article part of the header.
+Such names are features of their own.
 """
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -45,7 +52,17 @@ LAYOUTS = """
 0 div,navigation,a link|0 div,breadcrumb,a link|1 div,article,h1 short|1 div,article,div long|1 div,article,div line|0 div,sidebar,div long|0 div,promo,div line|0 div,footer,div line
 0 div,alert,p line|0 div,header,a link|1 div,entry,p long|1 div,entry,p link|1 div,entry,p long|0 div,comment,p long|0 div,reply,p long|0 div,subscribe,p line
 """
-EPOCHS = 150
+#: Parts that composed layouts are made of. Wrappers stand around any part, so they speak for neither label.
+WRAPPERS = "div div,div section wrapper wrap container row col column page inner outer site body grid block region layout table,tr,td".split()
+MAIN = "article main content post entry story blog text article,body post,content entry,content".split()
+OTHER = ("nav menu header footer sidebar aside ad ads advert banner promo sponsor cookie notice consent form newsletter subscribe login search comment "
+         "comments reply discussion related recommended share social breadcrumb pagination copyright legal widget").split()
+COMPOSED = 200
+#: Rough number of characters of each look, and the share of a page's text from which on a name stands around the page.
+SIZES = {"long": 300, "line": 60, "short": 20, "link": 15}
+AROUND = 0.9
+EPOCHS = 100
+PENALTY = 0.15
 
 
 class BlockParser(HTMLParser):
@@ -121,33 +138,64 @@ def look(text: str, linked: int) -> str:
     return "long" if len(text) >= 100 else "line" if text[-1] in ".!?:;" else "short"
 
 
-def features(names: frozenset[str] | set[str], kind: str) -> list[str]:
-    return [*(f"in {n.rstrip('s') if len(n) > 3 else n}" for n in names), f"look {kind}", "any"]
+def features(page: list[tuple[frozenset[str] | set[str], str, int]]) -> list[list[str]]:
+    """The features of each block (names around it, look, characters) of a page."""
+    found = [({n.rstrip("s") if len(n) > 3 else n for n in names}, kind, size) for names, kind, size in page]
+    filled: Counter = Counter()
+    for names, _, size in found:
+        filled.update(dict.fromkeys(names, size))
+    enough = AROUND * sum(size for _, _, size in found)
+    return [[*(f"around {n}" if filled[n] >= enough else f"in {n}" for n in sorted(names)), f"look {kind}", "any"] for names, kind, _ in found]
+
+
+def labelled(layout: str) -> tuple[list[list[str]], list[int]]:
+    """Features and labels of one line of layouts."""
+    rows = [block.split(" ") for block in layout.split("|")]
+    return features([(set(names.split(",")), kind, SIZES[kind]) for _, names, kind in rows]), [int(r[0]) for r in rows]
+
+
+def composed(pages: int = COMPOSED) -> list[str]:
+    """Layouts with a main text between other parts, each within some wrappers."""
+    rng = random.Random(0)
+
+    def part(label: int, name: str, kinds: str) -> list[str]:
+        around = [*rng.sample(WRAPPERS, rng.randrange(4)), *([name] if name else [])]
+        return [f"{label} {','.join([*around, rng.choice(['p', 'p', 'div', 'li'] if kind != 'link' else ['a', 'li'])])} {kind}" for kind in kinds.split()]
+
+    def others(most: int) -> list[str]:
+        return [b for _ in range(rng.randrange(most + 1)) for b in part(0, rng.choice(OTHER), rng.choice(["link link", "link", "line", "short", "long", "long line", "short link"]))]
+
+    layouts = []
+    for _ in range(pages):
+        name = rng.choice([*MAIN, *[""] * len(MAIN)])
+        text = part(1, name, " ".join(["long", *rng.choices(["long", "line", "short"], [6, 3, 1], k=rng.randrange(5))]))
+        head = [re.sub(r",\w+ \w+$", f",{rng.choice(['h1', 'h2'])} short", text[0])] if rng.random() < 0.6 else []
+        middle = rng.randrange(1, len(text) + 1)
+        within = [f"0 {name or 'div'},{b[2:]}" for b in others(1)] if middle < len(text) else []
+        layouts.append("|".join([*others(3), *head, *text[:middle], *within, *text[middle:], *others(3)]))
+    return layouts
 
 
 @lru_cache(maxsize=1)
 def train(layouts: str = LAYOUTS) -> tuple[dict[str, float], tuple[tuple[float, float], tuple[float, float]]]:
     """Weights for "main text" of each feature, and of each pair of neighbouring labels.
 
-    Full-batch gradient ascent on the penalised likelihood of the labelled pages.
+    Gradient ascent on the penalised likelihood of all labelled pages, with steps that shrink for each feature.
     """
-    pages = []
-    for line in layouts.strip().splitlines():
-        rows = [block.split(" ") for block in line.split("|")]
-        pages.append(([features(set(names.split(",")), kind) for _, names, kind in rows], [int(r[0]) for r in rows]))
+    pages = [labelled(line) for line in [*layouts.strip().splitlines() * 3, *composed()]]
     place = {f: i for i, f in enumerate(sorted({f for page, _ in pages for fs in page for f in fs}))}
-    weight, moves = np.zeros(len(place)), np.zeros((2, 2))
+    pages = [([[place[f] for f in fs] for fs in page], labels) for page, labels in pages]
+    weight, moves, seen, turned = np.zeros(len(place)), np.zeros((2, 2)), np.ones(len(place)), np.ones((2, 2))
     for _ in range(EPOCHS):
-        slope, turn = -0.02 * weight, -0.02 * moves
-        for page, labels in pages:
-            found = [[place[f] for f in fs] for fs in page]
-            gain = np.exp(np.stack([np.zeros(len(page)), [weight[f].sum() for f in found]], axis=1))
+        slope, turn = -PENALTY * weight, -PENALTY * moves
+        for found, labels in pages:
+            gain = np.exp(np.stack([np.zeros(len(found)), [weight[f].sum() for f in found]], axis=1))
             step = np.exp(moves)
             ahead, back = gain.copy(), np.ones_like(gain)
-            for i in range(1, len(page)):
+            for i in range(1, len(found)):
                 ahead[i] *= ahead[i - 1] @ step
                 ahead[i] /= ahead[i].sum()
-            for i in range(len(page) - 2, -1, -1):
+            for i in range(len(found) - 2, -1, -1):
                 back[i] = step @ (gain[i + 1] * back[i + 1])
                 back[i] /= back[i].sum()
             chance = ahead * back / (ahead * back).sum(axis=1, keepdims=True)
@@ -157,7 +205,8 @@ def train(layouts: str = LAYOUTS) -> tuple[dict[str, float], tuple[tuple[float,
                     both = ahead[i - 1][:, None] * step * (gain[i] * back[i])
                     turn -= both / both.sum()
                     turn[labels[i - 1], labels[i]] += 1
-        weight, moves = weight + 0.1 * slope, moves + 0.1 * turn
+        seen, turned = seen + slope ** 2, turned + turn ** 2
+        weight, moves = weight + 0.5 * slope / np.sqrt(seen), moves + 0.5 * turn / np.sqrt(turned)
     return {f: float(weight[i]) for f, i in place.items()}, tuple(map(tuple, moves.tolist()))
 
 
@@ -180,12 +229,15 @@ def decode(found: list[list[str]], model: tuple) -> list[int]:
 def main_text(html: str | None, model: tuple) -> str:
     """The blocks labelled as main text, joined by line ends; empty if there are none."""
     found = blocks(html)
-    labels = decode([features(names, look(text, linked)) for names, text, linked in found], model)
+    labels = decode(features([(names, look(text, linked), len(text)) for names, text, linked in found]), model)
     return "\n".join(text for (_, text, _), label in zip(found, labels) if label)
 
 
 def page_texts(pages: DataFrame, html: str = "html", key: str = "page_id", url: str = "url") -> DataFrame:
-    """page_id, url, text, n_chars (code points) of every page; a null or empty page has an empty text."""
+    """page_id, url, text, n_chars (code points) of every page.
+
+    A null or empty page has an empty text; repeated rows are treated alike. Other columns are not read.
+    """
     model = train()
 
     @F.pandas_udf("string")

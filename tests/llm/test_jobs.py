@@ -4,10 +4,11 @@ import hashlib
 import uuid
 
 from cachelens.llm import jobs
+from cachelens.session import shared_dir
 
 
 def test_personal_data_is_counted_by_kind(spark):
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/{uuid.uuid4().hex}"
+    root = f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}"
     # addresses and numbers made up for the test
     rows = [(1, "a@b.org, 10.0.0.1 and c@d.org"), (2, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{root}/documents.parquet")
