@@ -10,11 +10,12 @@ from cachelens.operators.sketches import (
     delay_quantiles, distinct_keys_by_pool_hour, heavy_hitters, value_len_quantiles,
 )
 from cachelens.operators.sqlview import register, run_sql
+from cachelens.session import shared_dir
 from cachelens.sources.tables import access_log, export_store
 
 
 def _target(spark):
-    return f"{spark.conf.get('spark.checkpoint.dir')}/tests/export/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/tests/export/{uuid.uuid4().hex}"
 
 
 def test_keyed_export_latest_row_wins(spark, small_root):

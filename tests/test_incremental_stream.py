@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cachelens.operators.incremental import IncrementalLog
 from cachelens.operators.segments import update_segments
+from cachelens.session import shared_dir
 from cachelens.sources.tables import capture_files, capture_lines, pool_file, typed_log
 from cachelens.streaming import jobs
 from tests.helpers import norm
 
 
 def _fresh(spark, name):
-    return f"{spark.conf.get('spark.checkpoint.dir')}/tests/{name}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/tests/{name}/{uuid.uuid4().hex}"
 
 
 def test_incremental_runs_with_a_stop(spark, small_root):

@@ -10,6 +10,7 @@ import pytest
 from cachelens.operators import ingest, runs, segments
 from cachelens.operators.incremental import IncrementalLog
 from cachelens.plans import counters, streams
+from cachelens.session import shared_dir
 from cachelens.sources.textfiles import load_capture_files
 from cachelens.streaming import jobs
 from tests.helpers import lines_frame, log_frame
@@ -19,7 +20,7 @@ POOLS = ["shop 10.20.1.11:11211,"]
 
 
 def folder(spark, name):
-    path = f"{spark.conf.get('spark.checkpoint.dir')}/tests/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tests/{name}/{uuid.uuid4().hex}"
     os.makedirs(path)
     return path
 
