@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cachelens.operators import runs, segments
+from cachelens.operators import reuse, runs, segments
 from cachelens.plans.log_sql import IS_GET, IS_UPDATE, ORDER_T, with_log
 from cachelens.sources.tables import access_log
 
@@ -69,6 +69,11 @@ def get_miss_causes(spark: SparkSession, root: str) -> DataFrame:
     return segments.get_miss_causes(access_log(spark, root))
 
 
+def reuse_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Per pool, the hit rate that a cache of 1, 2, 4, ... keys would have had."""
+    return reuse.reuse_distance(access_log(spark, root))
+
+
 def update_same_count_skip_first(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-count histogram without the first-update sentinel."""
     return runs.update_same_count(access_log(spark, root), skip_first=True)
@@ -205,3 +210,14 @@ GET_MISS_CAUSES_SQL = with_log(
               ELSE count_if(miss AND NOT cold AND NOT deleted AND NOT coalesce(expired, false))::DOUBLE
                    / count_if(miss) END AS evicted_share
        FROM mm GROUP BY 1""", _MISS_CTES)
+REUSE_DISTANCE_SQL = with_log(
+    "SELECT \"poolName\", cache_keys, count(*)::BIGINT AS accesses, "
+    "sum(count(*)) OVER (PARTITION BY \"poolName\" ORDER BY cache_keys) / any_value(n)::DOUBLE AS hit_rate "
+    "FROM (SELECT *, CASE WHEN d = 0 THEN 1 ELSE 2 ** (floor(log2(d + 0.5)) + 1) END::BIGINT AS cache_keys FROM rd) "
+    "GROUP BY \"poolName\", cache_keys",
+    """ra AS (SELECT "poolName", key, row_number() OVER (PARTITION BY "poolName" ORDER BY time, line_id) AS x,
+              count(*) OVER (PARTITION BY "poolName") AS n FROM cache_log WHERE key <> ''),
+rp AS (SELECT *, lag(x) OVER (PARTITION BY "poolName", key ORDER BY x) AS p FROM ra),
+rd AS (SELECT a."poolName", a.x, any_value(a.n) AS n, count(b.x) AS d FROM rp a LEFT JOIN rp b
+       ON a."poolName" = b."poolName" AND b.x > a.p AND b.x < a.x AND coalesce(b.p, 0) < a.p
+       WHERE a.p IS NOT NULL GROUP BY a."poolName", a.x)""")
