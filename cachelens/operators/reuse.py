@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachelens.operators.ordered import running_totals, time_bucket
-from cachelens.session import new_output_dir
+from cachelens.session import stored
 
 #: Accesses of one block, and blocks that one block of the smaller tables joins.
 BLOCK = 1 << 17
@@ -66,19 +66,13 @@ def _compared(points: DataFrame, block: Column, x: str, name: str) -> DataFrame:
     return points.groupBy("poolName", block.alias("block")).applyInArrow(add, schema)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = new_output_dir(df.sparkSession, "reuse_distance")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def points_below(points: DataFrame, extent: int, block: int = BLOCK, joined: int = JOINED_BLOCKS, last: int = LAST_BLOCKS) -> DataFrame:
     """(poolName, x, y, below): per point (poolName, x, y, w) the weight with smaller x and smaller y; x and y are below ``extent``."""
     if extent <= last:
         return _compared(points, F.lit(0), "x", "below").select("poolName", "x", "y", "below")
     near = _compared(points, F.floor(F.col("x") / block), "x", "same_x").withColumn("bx", F.floor(F.col("x") / block))
-    near = _stored(_compared(near, F.floor(F.col("y") / block), "bx", "same_y").withColumn("by", F.floor(F.col("y") / block)))
-    cells = _stored(near.groupBy("poolName", F.col("bx").alias("x"), F.col("by").alias("y")).agg(F.sum("w").alias("w")))
+    near = stored(_compared(near, F.floor(F.col("y") / block), "bx", "same_y").withColumn("by", F.floor(F.col("y") / block)), "reuse_points")
+    cells = stored(near.groupBy("poolName", F.col("bx").alias("x"), F.col("by").alias("y")).agg(F.sum("w").alias("w")), "reuse_blocks")
     far = points_below(cells, -(-extent // block), joined, joined, last).select("poolName", F.col("x").alias("bx"), F.col("y").alias("by"), "below")
     return near.join(far, ["poolName", "bx", "by"]).select("poolName", "x", "y", (F.col("same_x") + F.col("same_y") + F.col("below")).alias("below"))
 
@@ -93,7 +87,7 @@ def reuse_distances(log: DataFrame, bucket_seconds: float = 1.0, **blocks: int)
     rows = running_totals(rows, ["poolName"], ["time", "line_id"], bucket, sums={"x": F.lit(1)})
     rows = running_totals(rows, ["poolName", "key"], ["x"], bucket, maxes={"earlier": F.col("x")}, include_current=False)
     # first accesses are below every later access that has an earlier one: each has a y of its own under 0
-    points = _stored(rows.select("poolName", "x", F.coalesce("earlier", -F.col("x")).alias("y"), F.lit(1).cast("bigint").alias("w")))
+    points = stored(rows.select("poolName", "x", F.coalesce("earlier", -F.col("x")).alias("y"), F.lit(1).cast("bigint").alias("w")), "reuse_points")
     extent = (points.agg(F.max("x")).first()[0] or 0) + 1
     return points_below(points, extent, **blocks).select("poolName", F.when(F.col("y") > 0, F.col("below") - F.col("y")).alias("distance"))
 

@@ -5,75 +5,104 @@ update opens a segment that lasts until the key's next update; the gets in
 between are the reads the cached value served. Rows before a key's first
 update are ignored.
 
-The segment number of a row is the running count of updates of its key, and
-the get ordinal is the running count of gets; both come from
-:func:`running_totals`, which never gathers a key into one task. Segment
-facts are then plain aggregates per (key, seg), the next update time is an
-equi-join of segment ``s`` with ``s + 1``, and the n-th get of a segment is an
-equi-join on the get ordinal, so no step depends on one key fitting a task.
+The rows are scanned per key and time bucket, so a hot key spreads over as
+many tasks as it has buckets. Most segments begin and end within a bucket and
+are finished there. Only the rest, at most three rows per key and bucket,
+goes on to a scan per key, where the gets of later buckets join the segment
+that is still open and each segment learns when the next one starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_at, has_error, is_delete, is_get, is_hit, is_update
 from cachelens.operators.metrics import rate
 from cachelens.operators.ordered import running_totals, time_bucket
 from cachelens.schema import ORDER_COLUMNS
+from cachelens.session import stored
 
 SEGMENT_COLUMNS = ["key", "seg", "ut", "gets", "lg", "nu"]
 
 
-def segment_rows(log: DataFrame, delete_ends_life: bool = False,
-                 bucket_seconds: float = 1.0) -> DataFrame:
-    """Gets and updates (and deletes, when they end a life) with ``seg`` and ``gc``.
+def segment_rows(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+    """Gets and updates with ``seg``, the number of updates of the key up to the row; rows before the first are dropped."""
+    rows = log.where(is_get() | is_update()).select("key", *ORDER_COLUMNS, is_update().alias("u"), is_get().alias("g"))
+    return running_totals(rows, ["key"], ORDER_COLUMNS, time_bucket(bucket_seconds), sums={"seg": F.col("u")}).where("seg > 0")
 
-    ``seg`` counts the segment-opening rows of the key up to this row, ``gc``
-    the gets. Rows before the key's first segment are dropped.
-    """
-    opens = is_update() | is_delete() if delete_ends_life else is_update()
-    part = is_get() | opens
-    rows = log.where(part).select(
-        "key", *ORDER_COLUMNS, "poolName",
-        is_update().alias("u"), is_get().alias("g"), opens.alias("o"))
-    rows = running_totals(rows, ["key"], ORDER_COLUMNS, time_bucket(bucket_seconds),
-                          sums={"seg": F.col("o"), "gc": F.col("g")})
-    return rows.where(F.col("seg") > 0)
 
+def _spans(log: DataFrame, delete_ends_life: bool, bucket_seconds: float, first_n: int) -> DataFrame:
+    """The stretches of each key and time bucket ``b``: number 0 before the first opening row, then one per opening row.
 
-def segments(rows: DataFrame) -> DataFrame:
-    """One row per (key, seg): start time, gets, last get time, next start time."""
-    seg = rows.groupBy("key", "seg").agg(
-        F.min("time").alias("ut"),
-        F.count_if(F.col("g")).alias("gets"),
-        F.max(F.when(F.col("g"), F.col("time"))).alias("lg"),
-        F.max(F.col("u") & F.col("o")).alias("opens_update"),
-        F.max(F.when(F.col("o"), F.col("poolName"))).alias("poolName"),
-    )
-    nxt = seg.select("key", (F.col("seg") - 1).alias("seg"), F.col("ut").alias("nu"),
-                     F.col("opens_update").alias("next_opens_update"))
-    return seg.join(nxt, ["key", "seg"], "left")
+    ``ut`` and ``u`` are the time of the opening row and whether it is an update, ``nu`` and ``nuu`` the
+    same of the next one in the bucket; ``gets``, ``lg`` and ``firsts`` the number of
+    gets, the time of the last and of the first ``first_n``.
+    """
+    opens = is_update() | is_delete() if delete_ends_life else is_update()
+    rows = log.where(is_get() | opens).select(
+        "key", *ORDER_COLUMNS, "poolName", time_bucket(bucket_seconds).alias("b"), is_update().alias("u"), is_get().alias("g"), opens.alias("o"))
+    order = Window.partitionBy("key", "b").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({"s": F.count_if("o").over(order), "n": F.count_if("g").over(order)})
+    firsts = F.lit(None).cast("array<double>")
+    if first_n:
+        rows = rows.withColumn("n", F.col("n") - F.coalesce(F.max(F.when(F.col("o"), F.col("n"))).over(order), F.lit(0)))
+        firsts = F.array_sort(F.collect_list(F.when(F.col("g") & (F.col("n") <= first_n), F.col("time"))))
+    found = rows.groupBy("key", "b", "s").agg(
+        F.max(F.when(F.col("o"), F.col("time"))).alias("ut"), F.bool_or(F.col("o") & F.col("u")).alias("u"),
+        F.max(F.when(F.col("o"), F.col("poolName"))).alias("poolName"), F.count_if("g").alias("gets"),
+        F.max(F.when(F.col("g"), F.col("time"))).alias("lg"), firsts.alias("firsts"))
+    following = Window.partitionBy("key", "b").orderBy("s")
+    return found.withColumns({"nu": F.lead("ut").over(following), "nuu": F.lead("u").over(following)})
+
+
+def _numbered(spans: DataFrame) -> DataFrame:
+    """The first two and the last stretch of each bucket with ``seg``, the number of opening rows of the key so far."""
+    along = Window.partitionBy("key").orderBy("b", "s")
+    opened = F.col("s") - F.when(F.lag("b").over(along) == F.col("b"), F.lag("s").over(along)).otherwise(0)
+    return spans.where("s <= 1 or nu is null").withColumn("opened", opened).withColumn("seg", F.sum("opened").over(along))
+
+
+def _finished(spans: DataFrame) -> DataFrame:
+    """Segments that begin and end within a bucket and are not its first."""
+    return spans.where("s > 1 and nu is not null")
+
+
+def _linked(numbered: DataFrame) -> DataFrame:
+    """Segments put together across buckets."""
+    found = numbered.where("seg > 0").groupBy("key", "seg").agg(
+        F.max("ut").alias("ut"), F.bool_or("u").alias("u"), F.sum("gets").alias("gets"), F.max("lg").alias("lg"),
+        F.max("nu").alias("nu"), F.bool_or("nuu").alias("nuu"))
+    following = Window.partitionBy("key").orderBy("seg")
+    return found.withColumns({"nu": F.coalesce("nu", F.lead("ut").over(following)), "nuu": F.coalesce("nuu", F.lead("u").over(following))})
+
+
+def segments(log: DataFrame, delete_ends_life: bool = False, bucket_seconds: float = 1.0) -> DataFrame:
+    """One row per segment, without its number: start ``ut``, gets, last get ``lg``, next start ``nu``; ``u`` and ``nuu``: is it an update."""
+    spans = _spans(log, delete_ends_life, bucket_seconds, 0)
+    columns = ["key", "ut", "u", "gets", "lg", "nu", "nuu"]
+    return _finished(spans).select(*columns).unionByName(_linked(_numbered(spans)).select(*columns))
 
 
 def update_segments(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
-    return segments(segment_rows(log, bucket_seconds=bucket_seconds)).select(*SEGMENT_COLUMNS)
-
-
-def nth_gets(rows: DataFrame, first_n: int, only_n: int | None = None) -> DataFrame:
-    """The n-th get of every segment with at least n gets: ``key, seg, n, ut, time, poolName``.
-
-    A segment's update row carries the key's get count so far; its n-th get
-    is the get whose count is that plus n, found by an equi-join.
-    """
-    ns = [only_n] if only_n is not None else list(range(1, first_n + 1))
-    starts = rows.where(F.col("u")).select(
-        "key", "seg", F.col("time").alias("ut"), "poolName",
-        F.explode(F.array(*[F.lit(n) for n in ns])).alias("n"), F.col("gc").alias("_base"))
-    starts = starts.select("key", "seg", "ut", "poolName", "n", (F.col("_base") + F.col("n")).alias("gc"))
-    gets = rows.where(F.col("g")).select("key", "seg", "gc", "time")
-    return starts.join(gets, ["key", "seg", "gc"])
+    """One row per (key, seg), seg counting the key's updates from 1."""
+    spans = stored(_spans(log, False, bucket_seconds, 0), "segment_spans")
+    numbered = _numbered(spans)
+    before = numbered.where("s = 1 and nu is not null").select("key", "b", (F.col("seg") - 1).alias("before"))
+    inner = _finished(spans).join(before, ["key", "b"]).withColumn("seg", F.col("before") + F.col("s"))
+    return inner.select(*SEGMENT_COLUMNS).unionByName(_linked(numbered).select(*SEGMENT_COLUMNS))
+
+
+def nth_gets(log: DataFrame, first_n: int, bucket_seconds: float = 1.0) -> DataFrame:
+    """The first ``first_n`` gets of every segment: ``key, n, ut, time, poolName``, the pool being that of the update."""
+    spans = _spans(log, False, bucket_seconds, first_n)
+    segment = Window.partitionBy("key", "seg").orderBy("b", "s")
+    linked = _numbered(spans).where("seg > 0").select(
+        "key", F.first("ut").over(segment).alias("ut"), F.first("poolName").over(segment).alias("poolName"), "firsts",
+        F.coalesce(F.sum("gets").over(segment.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    every = _finished(spans).select("key", "ut", "poolName", "firsts", F.lit(0).cast("bigint").alias("before")).unionByName(linked)
+    return every.select("key", "ut", "poolName", "before", F.posexplode("firsts").alias("at", "time")).select(
+        "key", (F.col("before") + F.col("at") + 1).cast("int").alias("n"), "ut", "time", "poolName").where(F.col("n") <= first_n)
 
 
 def _bin_range(df: DataFrame, d, start, end) -> DataFrame:
@@ -87,21 +116,21 @@ def _bin_range(df: DataFrame, d, start, end) -> DataFrame:
 
 def nth_get_interval(log: DataFrame, n: int = 1, start=None, end=None,
                      bucket_seconds: float = 1.0) -> DataFrame:
-    hits = nth_gets(segment_rows(log, bucket_seconds=bucket_seconds), n, only_n=n)
+    hits = nth_gets(log, n, bucket_seconds).where(F.col("n") == n)
     binned = _bin_range(hits, F.col("time") - F.col("ut"), start, end)
     return binned.groupBy("interval").agg(F.count(F.lit(1)).alias("cnt")).orderBy("interval")
 
 
 def first_n_get_interval(log: DataFrame, first_n: int = 3, start=None, end=None,
                          bucket_seconds: float = 1.0) -> DataFrame:
-    hits = nth_gets(segment_rows(log, bucket_seconds=bucket_seconds), first_n)
+    hits = nth_gets(log, first_n, bucket_seconds)
     binned = _bin_range(hits, F.col("time") - F.col("ut"), start, end)
-    return (binned.groupBy(F.col("n").cast("int").alias("n"), "interval")
+    return (binned.groupBy("n", "interval")
             .agg(F.count(F.lit(1)).alias("cnt")).orderBy("n", "interval"))
 
 
 def last_get_interval(log: DataFrame, start=None, end=None, bucket_seconds: float = 1.0) -> DataFrame:
-    seg = segments(segment_rows(log, bucket_seconds=bucket_seconds))
+    seg = segments(log, bucket_seconds=bucket_seconds)
     seg = seg.where(F.col("nu").isNotNull() & (F.col("gets") > 0))
     binned = _bin_range(seg, F.col("nu") - F.col("lg"), start, end)
     return binned.groupBy("interval").agg(F.count(F.lit(1)).alias("cnt")).orderBy("interval")
@@ -110,7 +139,7 @@ def last_get_interval(log: DataFrame, start=None, end=None, bucket_seconds: floa
 def life_span(log: DataFrame, all_segments: bool = False, start=None, end=None,
               bucket_seconds: float = 1.0) -> DataFrame:
     """Life of values until the next update; by default only values never read."""
-    seg = segments(segment_rows(log, bucket_seconds=bucket_seconds)).where(F.col("nu").isNotNull())
+    seg = segments(log, bucket_seconds=bucket_seconds).where(F.col("nu").isNotNull())
     if not all_segments:
         seg = seg.where(F.col("gets") == 0)
     binned = _bin_range(seg, F.col("nu") - F.col("ut"), start, end)
@@ -120,9 +149,9 @@ def life_span(log: DataFrame, all_segments: bool = False, start=None, end=None,
 def life_benefit(log: DataFrame, delete_ends_life: bool = False, start=None, end=None,
                  bucket_seconds: float = 1.0) -> DataFrame:
     """Per life-span bin, the gets served by values of that life span."""
-    seg = segments(segment_rows(log, delete_ends_life, bucket_seconds)).where(F.col("nu").isNotNull())
+    seg = segments(log, delete_ends_life, bucket_seconds).where(F.col("nu").isNotNull())
     if delete_ends_life:
-        seg = seg.where(F.col("opens_update") & F.col("next_opens_update"))
+        seg = seg.where(F.col("u") & F.col("nuu"))
     binned = _bin_range(seg, F.col("nu") - F.col("ut"), start, end)
     return (binned.groupBy("interval").agg(F.sum("gets").cast("bigint").alias("gets"))
             .orderBy("interval"))
@@ -130,7 +159,7 @@ def life_benefit(log: DataFrame, delete_ends_life: bool = False, start=None, end
 
 def first_get_delays(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     """Per segment with a get: its update's pool and the delay to the first get."""
-    hits = nth_gets(segment_rows(log, bucket_seconds=bucket_seconds), 1, only_n=1)
+    hits = nth_gets(log, 1, bucket_seconds)
     return hits.select("poolName", (F.col("time") - F.col("ut")).alias("d"))
 
 

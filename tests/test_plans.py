@@ -1,6 +1,11 @@
 """Physical plan properties: built-in expressions only, broadcast pool joins, bounded groups."""
 
+import re
+
+import pytest
+
 from cachelens.operators import profiles, runs, segments
+from cachelens.plans import sequences
 from cachelens.sources.tables import access_log, parsed_access_log
 
 
@@ -29,11 +34,35 @@ def test_stored_log_scan_prunes_columns_and_pushes_filters(spark, small_root):
 
 
 def test_segment_windows_are_bucketed(spark, small_root):
-    # every window partitions by key and an ordering bucket, never by key alone over rows
-    text = segments.update_segments(access_log(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
-    assert "_b" in text
+    # windows over rows partition by key and time bucket, never by key alone
+    text = segments.segments(access_log(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
+    over_rows = re.findall(r"windowspecdefinition\((.*?), time#", text)
+    assert over_rows and all(re.fullmatch(r"key#\d+, b#\d+L?", w) for w in over_rows)
 
 
 def test_top_keys_limits_groups_before_the_shuffle(spark, small_root):
     text = profiles.top_keys(access_log(spark, small_root), 10)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+SEQUENCES = [
+    (sequences.update_segments, 3), (sequences.nth_get_interval, 3), (sequences.first_n_get_interval, 3), (sequences.last_get_interval, 3),
+    (sequences.life_span, 3), (sequences.life_benefit_delete_ends, 3), (sequences.update_runs, 3), (sequences.update_same_count, 3),
+    (sequences.update_same_interval, 3),
+]
+
+
+@pytest.mark.parametrize("job, most", SEQUENCES)
+def test_sequence_jobs_shuffle_rows_once(spark, small_root, job, most):
+    """All rows are dealt out once by key and bucket; the other shuffles carry summaries (reused ones are read, not written again)."""
+    plan = executed(job(spark, small_root))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert 0 < len(shuffles) <= most, shuffles
+    assert "Python" not in plan and "Cartesian" not in plan
+
+
+def executed(df):
+    """The plan with reused exchanges, as it ran."""
+    rows = df._jdf.queryExecution()
+    rows.toRdd().count()
+    return rows.executedPlan().toString().split("Initial Plan")[0]

@@ -93,9 +93,9 @@ def test_segments_match_model(spark, seed):
            for r in segments.update_segments(log, bucket_seconds=7.0).collect()}
     want = {k: v[:4] for k, v in model_segments(rows).items()}
     assert got == want
-    firsts = segments.nth_gets(segments.segment_rows(log, bucket_seconds=7.0), 3).collect()
-    got_n = sorted((r.key, r.seg, r.n, r.time) for r in firsts)
-    want_n = sorted((k[0], k[1], i + 1, g) for k, v in model_segments(rows).items()
+    firsts = segments.nth_gets(log, 3, bucket_seconds=7.0).collect()
+    got_n = sorted((r.key, r.ut, r.n, r.time) for r in firsts)
+    want_n = sorted((k[0], v[0], i + 1, g) for k, v in model_segments(rows).items()
                     for i, g in enumerate(v[4][:3]))
     assert got_n == want_n
 
