@@ -10,14 +10,17 @@ shuffle join is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachelens.operators.joins import bounded_broadcast, has_at_most
+from cachelens.operators.joins import has_at_most
+from cachelens.session import stored
 
 # White space trimmed around pool file lines and members: space, tab, CR, LF.
 POOL_BLANKS = " \t\r\n"
 DEFAULT_POOL = "default"
+# Length of the strings on which member lists and addresses meet in the substring lookup.
+GRAM = 12
 
 
 def _trim(c):
@@ -72,23 +75,34 @@ def assign_pools(parsed: DataFrame, members: DataFrame, max_broadcast_rows: int
         "_srv", "_sp", "_cli", "_cp")
 
 
-def assign_pools_substring(parsed: DataFrame, pool_file: DataFrame,
-                           max_broadcast_rows: int = 100_000) -> DataFrame:
+def _first_pool_with(texts: DataFrame, lines: DataFrame, size: int = GRAM) -> DataFrame:
+    """(text, pool) of the earliest pool line whose member list contains each ``text``.
+
+    Lists and texts meet on equal strings of ``size`` characters: every one of a
+    list, the last one of a text. Shorter texts meet strings of their own length.
+    """
+    def strings(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length("members") - (length - 1), F.lit(1))), lambda i: F.substr("members", i, F.lit(length)))
+
+    sizes = [r[0] for r in texts.select(F.least(F.length("text"), F.lit(size))).distinct().collect()]  # at most size + 1
+    grams = lines.select("line_no", F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *map(strings, sizes)))).alias("gram"))
+    met = texts.withColumn("gram", F.right("text", F.lit(size))).join(grams, "gram").join(lines, "line_no")
+    return met.where(F.instr("members", F.col("text")) > 0).groupBy("text").agg(F.min_by("pool", "line_no").alias("pool"))
+
+
+def assign_pools_substring(parsed: DataFrame, pool_file: DataFrame) -> DataFrame:
     """Pool lookup by substring on each raw member list, as the original tool matched.
 
     A line matches the server when its member text contains the server token,
     else the client when it contains ``clientIp + ':'``; the earliest matching
-    line wins. The theta join runs over the distinct addresses only, never
-    over the log, and the result is joined back on the address.
+    line wins. Only distinct addresses are searched for, with joins on equal
+    strings, and the result is joined back on the address.
     """
-    lines = bounded_broadcast(pool_lines(pool_file), max_broadcast_rows)
-    srv = parsed.select(F.col("server").alias("_a")).distinct()
-    srv_map = (srv.join(lines, F.instr(lines["members"], srv["_a"]) > 0)
-               .groupBy("_a").agg(F.min_by("pool", "line_no").alias("_sp")))
-    cli = parsed.select(F.col("clientIp").alias("_c")).distinct()
-    cli_map = (cli.join(lines, F.instr(lines["members"], F.concat(cli["_c"], F.lit(":"))) > 0)
-               .groupBy("_c").agg(F.min_by("pool", "line_no").alias("_cp")))
-    out = (parsed.join(srv_map, parsed["server"] == srv_map["_a"], "left")
-           .join(cli_map, F.col("clientIp") == cli_map["_c"], "left"))
-    return out.withColumn("poolName", F.coalesce("_sp", "_cp", F.lit(DEFAULT_POOL))).drop(
-        "_a", "_sp", "_c", "_cp")
+    lines = pool_lines(pool_file)
+    seen = stored(parsed.select("server", "clientIp").distinct(), "pool_addresses")
+    servers = _first_pool_with(seen.select(F.col("server").alias("text")).distinct(), lines)
+    clients = _first_pool_with(seen.select(F.concat("clientIp", F.lit(":")).alias("text")).distinct(), lines)
+    return (parsed.join(servers.select(F.col("text").alias("server"), F.col("pool").alias("_sp")), "server", "left")
+            .withColumn("_c", F.concat("clientIp", F.lit(":")))
+            .join(clients.select(F.col("text").alias("_c"), F.col("pool").alias("_cp")), "_c", "left")
+            .withColumn("poolName", F.coalesce("_sp", "_cp", F.lit(DEFAULT_POOL))).drop("_sp", "_c", "_cp"))

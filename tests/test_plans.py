@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cachelens.operators import profiles, runs, segments
-from cachelens.plans import sequences
+from cachelens.plans import ingest, sequences
 from cachelens.sources.tables import access_log, parsed_access_log
 
 
@@ -66,3 +66,8 @@ def executed(df):
     rows = df._jdf.queryExecution()
     rows.toRdd().count()
     return rows.executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_substring_lookup_joins_on_equal_strings(spark, small_root):
+    text = executed(ingest.pool_lookup_substring(spark, small_root))
+    assert "NestedLoop" not in text and "Cartesian" not in text
