@@ -5,58 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cachelens.operators import reuse, runs, segments
+from cachelens.operators.filters import pool_key_filter
 from cachelens.plans.log_sql import IS_GET, IS_UPDATE, ORDER_T, with_log
 from cachelens.sources.tables import access_log
 
 
-def update_segments(spark: SparkSession, root: str) -> DataFrame:
+def _selected(spark: SparkSession, root: str, pool: str, key: str) -> DataFrame:
+    return access_log(spark, root).where(pool_key_filter(pool, key))
+
+
+def update_segments(spark: SparkSession, root: str, pool: str = "all", key: str = "all") -> DataFrame:
     """Per key and segment: update time, gets, last get time, next update time."""
-    return segments.update_segments(access_log(spark, root))
+    return segments.update_segments(_selected(spark, root, pool, key))
 
 
-def nth_get_interval(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+def nth_get_interval(spark: SparkSession, root: str, n: int = 2, pool: str = "all", key: str = "all",
+                     start: float | None = None, end: float | None = None) -> DataFrame:
     """Histogram of the time from an update to its n-th get."""
-    return segments.nth_get_interval(access_log(spark, root), n)
+    return segments.nth_get_interval(_selected(spark, root, pool, key), n, start, end)
 
 
-def first_n_get_interval(spark: SparkSession, root: str, first_n: int = 3) -> DataFrame:
+def first_n_get_interval(spark: SparkSession, root: str, first_n: int = 3, pool: str = "all", key: str = "all",
+                         start: float | None = None, end: float | None = None) -> DataFrame:
     """Update-to-get histograms of the 1st to n-th get, stacked."""
-    return segments.first_n_get_interval(access_log(spark, root), first_n)
+    return segments.first_n_get_interval(_selected(spark, root, pool, key), first_n, start, end)
 
 
-def last_get_interval(spark: SparkSession, root: str) -> DataFrame:
+def last_get_interval(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                      start: float | None = None, end: float | None = None) -> DataFrame:
     """Histogram of the time from a value's last get to the next update."""
-    return segments.last_get_interval(access_log(spark, root))
+    return segments.last_get_interval(_selected(spark, root, pool, key), start, end)
 
 
-def life_span(spark: SparkSession, root: str) -> DataFrame:
+def life_span(spark: SparkSession, root: str, pool: str = "all", key: str = "all", start: float | None = None, end: float | None = None) -> DataFrame:
     """Life span of values that were never read."""
-    return segments.life_span(access_log(spark, root))
+    return segments.life_span(_selected(spark, root, pool, key), start=start, end=end)
 
 
-def life_span_all(spark: SparkSession, root: str) -> DataFrame:
+def life_span_all(spark: SparkSession, root: str, pool: str = "all", key: str = "all", start: float | None = None, end: float | None = None) -> DataFrame:
     """Life span of every value until its key's next update."""
-    return segments.life_span(access_log(spark, root), all_segments=True)
+    return segments.life_span(_selected(spark, root, pool, key), start=start, end=end, all_segments=True)
 
 
-def life_benefit(spark: SparkSession, root: str) -> DataFrame:
+def life_benefit(spark: SparkSession, root: str, pool: str = "all", key: str = "all", start: float | None = None, end: float | None = None) -> DataFrame:
     """Gets served per life-span bin."""
-    return segments.life_benefit(access_log(spark, root))
+    return segments.life_benefit(_selected(spark, root, pool, key), start=start, end=end)
 
 
-def life_benefit_delete_ends(spark: SparkSession, root: str) -> DataFrame:
+def life_benefit_delete_ends(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                             start: float | None = None, end: float | None = None) -> DataFrame:
     """Gets served per life-span bin when a delete ends a value's life."""
-    return segments.life_benefit(access_log(spark, root), delete_ends_life=True)
+    return segments.life_benefit(_selected(spark, root, pool, key), start=start, end=end, delete_ends_life=True)
 
 
-def update_runs(spark: SparkSession, root: str) -> DataFrame:
+def update_runs(spark: SparkSession, root: str, pool: str = "all", key: str = "all") -> DataFrame:
     """Per key, runs of same-value rewrites with their repeat counts."""
-    return runs.update_runs(access_log(spark, root))
+    return runs.update_runs(_selected(spark, root, pool, key))
 
 
-def update_same_count(spark: SparkSession, root: str) -> DataFrame:
+def update_same_count(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                      min_cnt: int | None = None, max_cnt: int | None = None) -> DataFrame:
     """Histogram of repeat counts of closed same-value runs."""
-    return runs.update_same_count(access_log(spark, root))
+    return runs.update_same_count(_selected(spark, root, pool, key), min_cnt, max_cnt)
 
 
 def key_ttl_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -74,19 +84,22 @@ def reuse_distance(spark: SparkSession, root: str) -> DataFrame:
     return reuse.reuse_distance(access_log(spark, root))
 
 
-def update_same_count_skip_first(spark: SparkSession, root: str) -> DataFrame:
+def update_same_count_skip_first(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                                 min_cnt: int | None = None, max_cnt: int | None = None) -> DataFrame:
     """Repeat-count histogram without the first-update sentinel."""
-    return runs.update_same_count(access_log(spark, root), skip_first=True)
+    return runs.update_same_count(_selected(spark, root, pool, key), min_cnt, max_cnt, skip_first=True)
 
 
-def update_same_interval(spark: SparkSession, root: str) -> DataFrame:
+def update_same_interval(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                         start: float | None = None, end: float | None = None) -> DataFrame:
     """Histogram of the gap between a same-value rewrite and the previous update."""
-    return runs.update_same_interval(access_log(spark, root))
+    return runs.update_same_interval(_selected(spark, root, pool, key), start, end)
 
 
-def update_same_interval_skip_first(spark: SparkSession, root: str) -> DataFrame:
+def update_same_interval_skip_first(spark: SparkSession, root: str, pool: str = "all", key: str = "all",
+                                    start: float | None = None, end: float | None = None) -> DataFrame:
     """Same-value rewrite gaps without the first-update sentinel."""
-    return runs.update_same_interval(access_log(spark, root), skip_first=True)
+    return runs.update_same_interval(_selected(spark, root, pool, key), start, end, skip_first=True)
 
 
 _W = f"PARTITION BY key ORDER BY {ORDER_T} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

@@ -114,7 +114,7 @@ def kept(parsed: DataFrame, failfast: bool = False) -> DataFrame:
     """
     usable = F.col("reason") == "ok"
     if failfast:
-        portless = [~F.contains(_tok(tokens(F.col("line")), i), F.lit(":")) for i in (1, 2)]
+        portless = [~_tok(tokens(F.col("line")), i).rlike(":.*[^:]") for i in (1, 2)]
         bad = (F.col("reason") == "bad_time") | portless[0] | portless[1]
         usable = F.when((F.col("reason") != "short") & bad, F.raise_error(
             F.concat(F.lit("bad time or address in capture line: "), F.col("line"))).cast("boolean")).otherwise(usable)
