@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cachelens.operators import sketches
+from cachelens.operators import sketches, unique_counts
 from cachelens.operators.segments import first_get_delays
+from cachelens.session import new_output_dir
 from cachelens.sources.tables import access_log
 
 
@@ -27,3 +28,10 @@ def approx_first_get_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys holding more than about 0.1% of all accesses, with their counts."""
     return sketches.heavy_hitters(access_log(spark, root))
+
+
+def unique_counts_any_range(spark: SparkSession, root: str, hours: tuple[int, ...] = unique_counts.HOURS) -> DataFrame:
+    """Per pool, distinct keys and values of the last 1, 6, 24 and 48 hours before each hour, from a stored summary."""
+    table = new_output_dir(spark, "unique_counts")
+    unique_counts.add_lines(access_log(spark, root), table)
+    return unique_counts.counts_by_range(spark.read.parquet(table), hours)

@@ -1,10 +1,12 @@
-"""Keyed export jobs."""
+"""Export jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cachelens.operators.export import EXPORT_COLUMNS, export_keyed, keyed_rows, write_merged
+from cachelens.operators.export import EXPORT_COLUMNS, FolderTarget, export_keyed, keyed_rows, write_merged
+from cachelens.operators.export import export_to_writer as send
+from cachelens.plans.log_sql import LOG_SELECT, with_log
 from cachelens.session import new_output_dir
 from cachelens.sources.tables import access_log, export_store
 
@@ -24,3 +26,12 @@ def keyed_export_merge(spark: SparkSession, root: str) -> DataFrame:
     exported = keyed_rows(access_log(spark, root))
     return write_merged(spark, export_store(spark, root), exported, target).select(
         *EXPORT_COLUMNS, "put_ts")
+
+
+def export_to_writer(spark: SparkSession, root: str, pool: str = "all", key: str = "all") -> DataFrame:
+    """The selected rows after their export to an append-only store."""
+    log, target = access_log(spark, root), FolderTarget(new_output_dir(spark, "export_to_writer"))
+    return target.read(spark) if send(log, target, pool, key) else log.limit(0)
+
+
+EXPORT_TO_WRITER_SQL = with_log(f"SELECT {LOG_SELECT} FROM cache_log")
