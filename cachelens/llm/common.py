@@ -62,7 +62,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, t
     """
     picked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(F.col(key))).groupBy(
         F.col(key).alias("picked")).agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("picked")).limit(rows)
-    return docs.join(F.broadcast(picked), docs[key] == picked["picked"]).select(docs[text].alias("text"), "label")
+    return docs.join(F.broadcast(picked), docs[key] == picked["picked"]).select(docs[text].alias("text"), picked["label"])
 
 
 def fit_curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -61,25 +61,29 @@ def with_targets(cells: DataFrame, dimension: str, wanted: Mapping[str, float] |
     return cells.join(found.select(dimension, (share / total).alias(f"{dimension}_target")), dimension)
 
 
-def rake(cells: DataFrame, rounds: int = 500, within: float = 1e-9) -> DataFrame:
+def rake(cells: DataFrame, rounds: int = 50, within: float = 1e-7) -> DataFrame:
     """The cells with ``cell_weight``, token weights summing to 1 whose marginals meet the targets as closely as they can.
 
-    Weights stay in a table; each step sums them by one dimension and joins the sums back.
+    Weights stay in a table; each step sums them by one dimension and joins the
+    sums back. Targets may contradict each other, as when the only source of a
+    language is to give less than the language. Then each round pulls the weights to and fro alike, so rounds end when
+    one leaves the weights where they were. ``off_target`` is the largest share by
+    which a category of the cell still missed its target in the last round.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     columns = cells.columns
     cells = cells.withColumn("cell_weight", F.col("tokens") / F.lit(float(total)))
     for _ in range(rounds):
-        cells = cells.withColumn("off", F.lit(0.0))
+        cells = cells.withColumns({"off_target": F.lit(0.0), "last": F.col("cell_weight")})
         for d in DIMENSIONS:
             now, target = F.col("now"), F.col(f"{d}_target")
             cells = cells.join(cells.groupBy(d).agg(F.sum("cell_weight").alias("now")), d).select(
-                *columns, F.when(now > 0, F.col("cell_weight") * (target / now)).otherwise(0.0).alias("cell_weight"),
-                F.greatest("off", F.abs(now - target)).alias("off"))
+                *columns, "last", F.when(now > 0, F.col("cell_weight") * (target / now)).otherwise(0.0).alias("cell_weight"),
+                F.greatest("off_target", F.abs(now - target)).alias("off_target"))
         cells = stored(cells, "mixture_weights")
-        if (cells.agg(F.max("off")).first()[0] or 0) < within:
+        if (cells.agg(F.sum(F.abs(F.col("cell_weight") - F.col("last")))).first()[0] or 0) < within:
             break
-    return cells.drop("off")
+    return cells.drop("last")
 
 
 def with_probabilities(cells: DataFrame, keep: float = KEEP) -> DataFrame:
@@ -102,42 +106,45 @@ def with_probabilities(cells: DataFrame, keep: float = KEEP) -> DataFrame:
     return cells.withColumn("probability", F.when(F.col("tokens") > 0, F.least(F.lit(1.0), rate * scale)).otherwise(keep))
 
 
-def described(docs: DataFrame, text: str, key: str) -> dict[str, Column]:
+def described(docs: DataFrame, text: str, key: str, topic: Column | None) -> dict[str, Column]:
     """What sampling needs to know of each document: its categories, tokens and a number from 0 to 1 drawn by hash."""
     known = {d: F.coalesce(F.col(d).cast("string"), F.lit("unknown")) for d in DIMENSIONS if d != "topic"}
     return known | {
-        "topic": topic_of(F.col(text)), "n_tokens": tokens_of(F.col(text)),
+        "topic": topic_of(F.col(text)) if topic is None else F.coalesce(topic.cast("string"), F.lit("general")), "n_tokens": tokens_of(F.col(text)),
         "draw": F.pmod(F.xxhash64(F.lit("mixture"), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)}
 
 
 def rates(documents: DataFrame, keep: float, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:
-    """(source, lang, topic, cell_weight, probability) of each cell."""
+    """(source, lang, topic, cell_weight, off_target, probability) of each cell."""
     cells = stored(documents.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixture_tokens")
     aimed = cells
     for d in DIMENSIONS:
         aimed = with_targets(aimed, d, (targets or {}).get(d))
-    return with_probabilities(rake(stored(aimed, "mixture_targets")), keep).select(*DIMENSIONS, "cell_weight", "probability")
+    return with_probabilities(rake(stored(aimed, "mixture_targets")), keep).select(
+        *DIMENSIONS, "cell_weight", "off_target", "probability")
 
 
 def mixed(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float = KEEP,
-          targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """One row per document: doc_id, source, lang, topic, n_tokens, cell_weight, probability, sampled.
+          targets: Mapping[str, Mapping[str, float]] | None = None, topic: Column | None = None) -> DataFrame:
+    """One row per document: doc_id, source, lang, topic, n_tokens, cell_weight, off_target, probability, sampled.
 
     ``targets`` may name token shares per dimension, as {"lang": {"en": 0.6}}.
+    ``topic`` is a column with the topic of a document, such as a classifier's
+    label; without it a few English words decide, see ``topic_of``.
     A null source or language is the category "unknown". Texts without tokens
     are sampled with probability ``keep``. The draw is a hash of id and text,
     so a task that runs again decides alike and equal rows stay or go together.
     """
     known = stored(docs.select(F.col(key).alias("doc_id"), *[
-        c.alias(n) for n, c in described(docs, text, key).items()]), "mixture_cells")
+        c.alias(n) for n, c in described(docs, text, key, topic).items()]), "mixture_cells")
     return known.join(rates(known, keep, targets), list(DIMENSIONS)).select(
-        "doc_id", *DIMENSIONS, "n_tokens", "cell_weight", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
+        "doc_id", *DIMENSIONS, "n_tokens", "cell_weight", "off_target", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
 def sampled(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: float = KEEP,
-            targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+            targets: Mapping[str, Mapping[str, float]] | None = None, topic: Column | None = None) -> DataFrame:
     """The sampled documents, all columns; see ``mixed``."""
-    known = described(docs, text, key)
+    known = described(docs, text, key, topic)
     found = rates(docs.select(*[known[n].alias(n) for n in (*DIMENSIONS, "n_tokens")]), keep, targets)
     cell, chance = fresh_name(docs, "cell"), fresh_name(docs, "chance")
     found = found.select(F.struct(*DIMENSIONS).alias(cell), F.col("probability").alias(chance))

@@ -8,6 +8,7 @@ change what is found.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,19 +91,38 @@ def _valid(kind: Kind, value: Column) -> Column:
 _SPAN = "array<struct<start:int,rank:int,end:int,score:double>>"
 
 
-def _placed(kind: Kind, rank: int, between: str, hits: str) -> Column:
-    """Spans of the valid matches, from the matches and the pieces of text between them."""
-    pairs = F.transform(F.col(hits), lambda hit, i: F.struct(F.get(F.col(between), i).alias("before"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string,before:string>>").alias("found"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often its lambdas read it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of a filled array of integers up to each of its places.
+
+    Places are cut into about as many stretches as a stretch has places. The
+    sum up to a place is that of the stretches before it and that of its own
+    stretch so far, so the time doesn't grow with the square of the length.
+    """
+    def total(x: Column, start: Column, length: Column) -> Column:
+        return F.aggregate(F.slice(x, start.cast("int"), length.cast("int")), F.lit(0), lambda acc, n: acc + n)
+
+    def places(x: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(x)))
+        stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / width)), lambda b: total(x, b * width + 1, width))
+        before = _once(stretches, lambda sums: F.transform(sums, lambda _, b: total(sums, F.lit(1), b)))
+        return _once(before, lambda sums: F.transform(x, lambda _, i: F.get(sums, F.floor(i / width).cast("int")) + total(
+            x, F.floor(i / width) * width + 1, i % width + 1)))
+
+    return _once(numbers, places)
 
-    def place(acc: Column, pair: Column) -> Column:
-        begin = acc["at"] + F.length(pair["before"])
-        end = begin + F.length(pair["hit"])
-        return F.struct(end.alias("at"), F.array_append(acc["found"], F.struct(
-            begin.alias("start"), end.alias("end"), pair["hit"].alias("hit"),
-            F.right(pair["before"], F.lit(CONTEXT_CHARS)).alias("before"))).alias("found"))
 
-    found = F.filter(F.aggregate(pairs, start, place, lambda acc: acc["found"]), lambda s: _valid(kind, s["hit"]))
+def _placed(kind: Kind, rank: int, between: str, hits: str) -> Column:
+    """Spans of the valid matches, from the matches and the pieces of text between them."""
+    sizes = F.transform(F.col(hits), lambda hit, i: F.length(F.get(F.col(between), i)) + F.length(hit))
+    ends = running_sums(sizes)
+    found = F.filter(F.transform(F.arrays_zip(ends.alias("end"), F.col(hits).alias("hit")), lambda s, i: F.struct(
+        (s["end"] - F.length(s["hit"])).alias("start"), s["end"].alias("end"), s["hit"].alias("hit"),
+        F.right(F.get(F.col(between), i), F.lit(CONTEXT_CHARS)).alias("before"))), lambda s: _valid(kind, s["hit"]))
     scored = F.transform(found, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
         F.when(F.lower(s["before"]).rlike(kind.context), F.least(F.lit(kind.score + 0.3), F.lit(1.0))).otherwise(F.lit(kind.score)).alias("score")))

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -116,7 +118,10 @@ class Lexicon:
             else:
                 total.append((end, weight))
         if harmless:
-            total = [(e, w) for e, w in total if not any(a <= e <= b for a, b in harmless)]
+            # phrases come in the order of their ends: of those that end at or after a match, the earliest start decides
+            ends, starts = [b for _, b in harmless], list(accumulate((a for a, _ in reversed(harmless)), min))[::-1]
+            places = [(bisect_left(ends, e), e, w) for e, w in total]
+            total = [(e, w) for i, e, w in places if i == len(ends) or starts[i] > e]
         if not total:
             return 0.0
         words = len(folded.split()) + sum((len(run) - 1) // 2 for run in SPACELESS.findall(folded))

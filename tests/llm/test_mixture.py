@@ -33,6 +33,24 @@ def test_rake_meets_all_marginals(spark):
     assert np.isclose((chance * tokens).sum(), 0.7 * tokens.sum()) and chance.max() == 1
 
 
+def test_contradicting_targets_settle(spark):
+    # the only German source is to give a tenth, German a half
+    docs = spark.createDataFrame([(i, "some words", s, g, t) for i, (s, g, t) in enumerate([("de_wiki", "de", "x"), ("web", "en", "x"), ("news", "en", "y")] * 20)],
+                                 "doc_id bigint, text string, source string, lang string, about string")
+    targets = {"source": {"de_wiki": 0.1}, "lang": {"de": 0.5}}
+    cells = mixture.mixed(docs, keep=0.3, targets=targets, topic=F.col("about")).select("source", "topic", "cell_weight", "off_target").distinct().toPandas()
+    assert set(cells["topic"]) == {"x", "y"} and np.isclose(cells["cell_weight"].sum(), 1)
+    assert np.isclose(cells["off_target"].max(), 0.4, atol=0.11)
+    rounds = []
+    stored = mixture.stored
+    try:
+        mixture.stored = lambda df, job: rounds.append(job) or stored(df, job)
+        mixture.rates(docs.selectExpr("source", "lang", "about as topic", "2 as n_tokens"), 0.3, None)
+    finally:
+        mixture.stored = stored
+    assert rounds.count("mixture_weights") < 50
+
+
 def test_more_sources_than_fit_one_table_of_cells(spark):
     docs = spark.range(210_000).selectExpr("id as doc_id", "'some words' as text", "concat('site', id, '.example') as source", "'en' as lang")
     got = mixture.mixed(docs, keep=0.2).agg(F.count("*"), F.avg("probability"), F.sum("cell_weight")).first()

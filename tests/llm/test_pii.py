@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from cachelens.llm import pii
 
@@ -57,3 +60,12 @@ def test_a_word_behind_an_iban_is_no_part_of_it(spark):
     found = spans(spark, [f"{iban} {word}" for iban in ibans for word in ("BIC OPSKATWW", "BIC", "EUR 5", "")])
     assert [[(s.kind, s.start, s.end) for s in found[i] if s.kind == "iban"] for i in range(20)] == [
         [("iban", 0, len(iban))] for iban in ibans for _ in range(4)]
+
+
+def test_time_grows_with_the_matches_not_their_square(spark):
+    # addresses made up for the test
+    docs = spark.createDataFrame([(1, " ".join(f"a{i}@b.org" for i in range(100_000)))], "doc_id int, text string")
+    begun = time.monotonic()
+    found = pii.personal_data(docs).select(F.size("found"), F.element_at("found", -1)).first()
+    assert found[0] == 100_000 and found[1].end == sum(len(f"a{i}@b.org") + 1 for i in range(100_000)) - 1
+    assert time.monotonic() - begun < 60

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from cachelens.llm import quality, toxicity
+from cachelens.llm.common import labelled_sample
 
 PLAIN = "the river and of old town market light morning water garden over under stone quiet road".split()
 
@@ -70,3 +71,17 @@ def test_quality_of_unseen_texts(spark):
     assert all(0 <= s <= 1 for s in got)
     one_class = quality.fit(spark.createDataFrame([("a", 1)], "text string, label int"))
     assert spark.createDataFrame([("a",)], "text string").select(one_class.score(F.col("text")).alias("s")).first().s > 0.5
+
+
+def test_harmless_phrases_cover_the_matches_they_touch():
+    lexicon = toxicity.Lexicon({"idiot": 1.0, "fool": 2.0}, ("april fool", "fool proof idiot"))
+    automaton = lexicon.automaton()
+    assert lexicon.rate("an april fool", automaton) == 0 == lexicon.rate("fool proof idiot", automaton)
+    assert lexicon.rate("an april fool and an idiot", automaton) > 0 < lexicon.rate("fool april fool", automaton)
+
+
+def test_documents_may_have_a_column_label(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "theirs") for i in range(20)], "doc_id bigint, text string, label string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id bigint, toxic int")
+    found = labelled_sample(docs, labels, "toxic", 100)
+    assert found.columns == ["text", "label"] and {r.label for r in found.collect()} == {1}
