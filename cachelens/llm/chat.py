@@ -4,10 +4,13 @@ A message may hold several turns, each starting with a speaker marker such as
 "User:" or "### Assistant", or none at all. A hidden Markov model whose states
 are the roles sees the markers and the look of the lines; its start, move and
 look tables are counted over all turns with a marker. Viterbi decoding then
-gives every turn a role, also where markers are missing or wrong.
+gives every turn a role, also where markers are missing or wrong. A marker
+whose speaker isn't the role found there was no marker, such as "Model: T4" in
+a question: it stays in the text, which goes on with the turn before.
 
-Conversations are read in stretches of ``STRETCH`` turn numbers, so that a very
-long one spreads over tasks: a stretch is summed up as the best score from each
+Messages are numbered within their conversation, and only their markers and
+looks are put together, in stretches of ``STRETCH`` messages, so that a very
+long conversation spreads over tasks: a stretch is summed up as the best score from each
 role before it to each role at its end, and these small tables are chained.
 """
 
@@ -17,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cachelens.llm.common import stored
+from cachelens.llm.manifest import numbered
 
 ROLES = ("system", "user", "assistant")
 #: Names that speakers go by.
@@ -32,12 +37,19 @@ SPEAKERS = {
     "user": ("user", "human", "customer", "question", "q"),
     "assistant": ("assistant", "ai", "bot", "model", "agent", "answer", "a"),
 }
+#: Names that also start lines of ordinary text, where a plain "name:" says little.
+COMMON = frozenset("system instructions question q bot model agent answer a".split())
 STRETCH = 256
+#: Messages over which roles are chained. Nobody talks that long: beyond it, an id stands for many transcripts.
+LONGEST = 65_536
 #: Turns counted before any is seen: a user starts, and user and assistant take turns.
 START_PRIOR = (1.0, 3.0, 0.5)
 MOVE_PRIOR = ((0.1, 3.0, 0.5), (0.1, 0.5, 5.0), (0.1, 5.0, 0.5))
 #: Probability that a marker names the right speaker.
 MARKER_TRUST = 0.98
+COMMON_TRUST = 0.6
+#: Probability that what follows such a name is still by the speaker whom the message's role column names.
+ROLE_TRUST = 0.999
 
 _ROLE_OF = {name: ROLES.index(role) for role, names in SPEAKERS.items() for name in names}
 _NAMES = "|".join(sorted(_ROLE_OF, key=len, reverse=True))
@@ -56,16 +68,45 @@ def look(text: str) -> int:
     return min(len(text.split()).bit_length(), 10) * 4 + ("\n" in text) * 2 + text.endswith("?")
 
 
-def turns_of(text: str | None, role: str | None = None) -> list[tuple[int, str]]:
-    """(marked role or -1, text) of each turn in a message; ``role`` marks what stands before the first marker."""
-    text = text or ""
-    found, at, mark = [], 0, speaker(role)
-    for m in _MARKER.finditer(text):
-        before = text[at:m.start()].strip()
-        if before or at:
-            found.append((mark, before))
-        at, mark = m.end(), speaker(next(filter(None, m.groups())))
-    return [*found, (mark, text[at:].strip())]
+class Piece(NamedTuple):
+    """What may be a turn: the speaker its marker names and how far to trust it, the message's role if that is in doubt, and its text."""
+    mark: int
+    trust: float
+    said: int
+    look: int
+    marker: str
+    text: str
+
+
+def pieces_of(text: str | None, role: str | None = None) -> list[Piece]:
+    """A message cut before each possible marker; together, markers and texts are the message."""
+    text, said = text or "", speaker(role)
+    found, cuts = [], [*_MARKER.finditer(text)]
+    first = text[:cuts[0].start()] if cuts else text
+    if first.strip() or not cuts:
+        found.append(Piece(said, MARKER_TRUST, -1, look(first.strip()), "", first))
+    for m, after in zip(cuts, [*cuts[1:], None]):
+        name, body = next(filter(None, m.groups())), text[m.end():after.start() if after else len(text)]
+        trust = COMMON_TRUST if m.group(4) and name.lower() in COMMON else MARKER_TRUST
+        found.append(Piece(speaker(name), trust, said if trust == COMMON_TRUST else -1, look(body.strip()), m.group(), body))
+    return found
+
+
+def turns(pieces: list, roles: list[int]) -> list[dict]:
+    """The turns of a message: pieces whose marker is none go on with the turn before.
+
+    A doubtful marker counts only where the speaker changes.
+    """
+    found: list[dict] = []
+    for p, role in zip(pieces, roles):
+        changed = p["trust"] >= MARKER_TRUST or not found or found[-1]["role"] != role
+        real = not p["marker"] or p["mark"] == role and changed
+        if found and not real:
+            found[-1]["content"] += p["marker"] + p["text"]
+        else:
+            found.append({"part": len(found), "role": role, "marked": p["mark"] if real else p["said"],
+                          "marker": p["marker"].strip() if real else "", "content": p["text"] if real else p["marker"] + p["text"]})
+    return [t | {"content": t["content"].strip()} for t in found]
 
 
 @dataclass(frozen=True)
@@ -76,11 +117,15 @@ class RoleModel:
     moves: np.ndarray
     looks: np.ndarray
 
-    def seen(self, marks: list[int], looks: list[int]) -> np.ndarray:
-        """Log probability of each turn's marker and look under each role."""
+    def seen(self, marks: list[int], looks: list[int], trusts: list[float] | float = MARKER_TRUST, said: list[int] | int = -1) -> np.ndarray:
+        """Log probability of each piece's marker, look and message role under each role."""
+        def named(roles: np.ndarray, trust: np.ndarray) -> np.ndarray:
+            fits = np.where(roles[:, None] == np.arange(len(ROLES)), np.log(trust)[:, None], np.log((1 - trust) / 2)[:, None])
+            return np.where(roles[:, None] < 0, 0.0, fits)
+
         marks = np.asarray(marks)
-        named = np.where(marks[:, None] == np.arange(len(ROLES)), np.log(MARKER_TRUST), np.log((1 - MARKER_TRUST) / 2))
-        return self.looks[:, looks].T + np.where(marks[:, None] < 0, 0.0, named)
+        return self.looks[:, looks].T + named(marks, np.broadcast_to(trusts, marks.shape)) + named(
+            np.broadcast_to(said, marks.shape), np.full(marks.shape, ROLE_TRUST))
 
     def across(self, seen: np.ndarray) -> np.ndarray:
         """Best score to each role of the last turn, from each role before the first one and, in the last row, from the start."""
@@ -102,23 +147,31 @@ class RoleModel:
         return path[::-1]
 
 
-def stretches(messages: DataFrame, text: str, role: str, conversation: str, turn: str) -> DataFrame:
-    """(conversation, loose, stretch, turns): the distinct turns of each stretch in order."""
-    schema = "array<struct<mark:int,look:int,text:string>>"
+PIECES = "array<struct<mark:int,trust:double,said:int,look:int,marker:string,text:string>>"
+
+
+def parsed(messages: DataFrame, text: str, role: str, conversation: str, turn: str) -> DataFrame:
+    """(row, conversation, turn, pieces) of every message."""
+    @F.pandas_udf(PIECES)
+    def pieces(texts: pd.Series, roles: pd.Series) -> pd.Series:
+        return pd.Series([[p._asdict() for p in pieces_of(x, r)] for x, r in zip(texts, roles)])
+
+    return stored(messages.select(
+        F.monotonically_increasing_id().alias("row"), F.col(conversation).alias("conversation"), F.col(turn).cast("long").alias("turn"),
+        pieces(F.col(text).cast("string"), F.col(role).cast("string")).alias("pieces")), "chat_pieces")
 
-    @F.pandas_udf(schema)
-    def parsed(texts: pd.Series, roles: pd.Series) -> pd.Series:
-        return pd.Series([[{"mark": m, "look": look(t), "text": t} for m, t in turns_of(x, r)] for x, r in zip(texts, roles)])
 
-    placeless = F.col(conversation).isNull() | F.col(turn).isNull()
-    read = messages.select(
-        F.col(conversation).alias("conversation"), F.col(turn).cast("long").alias("turn"),
-        F.when(placeless, F.xxhash64(conversation, turn, role, text)).alias("loose"),
-        parsed(F.col(text).cast("string"), F.col(role).cast("string")).alias("parts"))
-    return read.groupBy("conversation", "loose", F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(0)).alias("stretch")).agg(
-        F.sort_array(F.collect_set(F.struct("turn", "parts"))).alias("messages")).select(
-        "conversation", "loose", "stretch", F.flatten(F.transform("messages", lambda m: F.transform(
-            m["parts"], lambda p, i: F.struct(m["turn"].alias("turn"), i.alias("part"), *[p[c].alias(c) for c in ("mark", "look", "text")])))).alias("turns"))
+def stretches(read: DataFrame) -> DataFrame:
+    """(conversation, stretch, rows, turns): what is seen of the pieces of each stretch in order, and the messages they are from."""
+    placed = F.col("conversation").isNotNull() & F.col("turn").isNotNull()
+    seen = read.select(
+        F.when(placed, F.concat(F.lit("c"), F.col("conversation").cast("string"))).otherwise(F.concat(F.lit("r"), "row")).alias("tree"), "turn",
+        F.col("row").alias("message"), F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in ("mark", "trust", "said", "look")])).alias("seen"))
+    return numbered(seen, F.col("turn"), F.col("message")).groupBy(
+        F.concat_ws(":", "tree", F.floor(F.col("place") / LONGEST)).alias("conversation"), F.floor(F.col("place") % LONGEST / STRETCH).alias("stretch")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "message", "seen"))).alias("m")).select(
+        "conversation", "stretch", F.transform("m", lambda m: F.struct(m["message"].alias("row"), F.size(m["seen"]).alias("size"))).alias("rows"),
+        F.flatten("m.seen").alias("turns"))
 
 
 def fit(found: DataFrame) -> RoleModel:
@@ -133,7 +186,9 @@ def fit(found: DataFrame) -> RoleModel:
                 n.update(("look", a, b) for a, b in zip(marks, looks))
         yield pd.DataFrame([(*k, v) for k, v in n.items()], columns=["kind", "a", "b", "n"])
 
-    seen = found.select("stretch", F.col("turns.mark").alias("marks"), F.col("turns.look").alias("looks"))
+    # doubtful markers teach nothing
+    sure = F.transform("turns", lambda t: F.when((t["trust"] >= MARKER_TRUST) & ((t["said"] < 0) | (t["said"] == t["mark"])), t["mark"]).otherwise(-1))
+    seen = found.select("stretch", sure.alias("marks"), F.col("turns.look").alias("looks"))
     sums = seen.mapInPandas(counts, "kind string, a int, b int, n bigint").where("a >= 0 and b >= 0").groupBy("kind", "a", "b").agg(
         F.sum("n").alias("n")).collect()
     start, moves, looks = np.array(START_PRIOR), np.array(MOVE_PRIOR), np.ones((len(ROLES), 44))
@@ -145,11 +200,14 @@ def fit(found: DataFrame) -> RoleModel:
     return RoleModel(np.log(start / start.sum()), *[np.log(x / x.sum(axis=1, keepdims=True)) for x in (moves, looks)])
 
 
+SEEN = ("turns.mark", "turns.look", "turns.trust", "turns.said")
+
+
 def _ends(found: DataFrame, model: RoleModel) -> DataFrame:
     """(conversation, stretch, before, last): the roles at the ends of each stretch of long conversations."""
     @F.pandas_udf("array<double>")
-    def across(marks: pd.Series, looks: pd.Series) -> pd.Series:
-        return pd.Series([model.across(model.seen(m, x)).ravel() for m, x in zip(marks, looks)])
+    def across(*seen: pd.Series) -> pd.Series:
+        return pd.Series([model.across(model.seen(*x)).ravel() for x in zip(*seen)])
 
     @F.pandas_udf("array<struct<stretch:bigint,before:int,last:int>>")
     def chained(numbers: pd.Series, tables: pd.Series) -> pd.Series:
@@ -169,35 +227,47 @@ def _ends(found: DataFrame, model: RoleModel) -> DataFrame:
         return pd.Series(rows)
 
     long = found.where("stretch != 0").select("conversation").distinct()
-    tables = found.where("loose is null").join(long, "conversation", "left_semi").select(
-        "conversation", "stretch", across("turns.mark", "turns.look").alias("table"))
+    tables = found.join(long, "conversation", "left_semi").select("conversation", "stretch", across(*SEEN).alias("table"))
     return tables.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("stretch", "table"))).alias("t")).select(
         "conversation", F.inline(chained("t.stretch", "t.table")))
 
 
 def formatted(messages: DataFrame, text: str = "text", role: str = "role", conversation: str = "conv_id",
               turn: str = "turn") -> DataFrame:
-    """One row per turn: conversation, turn, part, role, marked, content, rendered.
+    """One row per turn: conversation, turn, part, role, marked, marker, content, rendered.
 
     ``part`` counts the turns inside one message, ``marked`` is the role that a
-    marker or the role column names, if any. Rendered turns of a conversation
+    marker or the role column names, if any, and ``marker`` the marker's text.
+    The markers and contents of a message are its whole text but for white
+    space around them. Rendered turns of a conversation
     in the order of (turn, part) are its training text. A message without a
-    conversation or a place in it is a transcript of its own, rows that repeat
-    a message count once, and a null text is an empty turn.
+    conversation or a place in it is a transcript of its own. Messages with the
+    same place follow each other, repeated rows too, and each is returned. A null text is an
+    empty turn. Other columns are not read.
     """
-    found = stored(stretches(messages, text, role, conversation, turn), "chat_stretches")
+    read = parsed(messages, text, role, conversation, turn)
+    found = stored(stretches(read), "chat_stretches")
     model = fit(found)
 
-    @F.pandas_udf("array<int>")
-    def roles(marks: pd.Series, looks: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
-        return pd.Series([model.decode(model.seen(m, x), int(b), int(e)) for m, x, b, e in zip(marks, looks, before, last)])
-
-    ends = _ends(found, model).withColumnRenamed("conversation", "whole").withColumnRenamed("stretch", "place")
-    decoded = found.join(ends, (F.col("conversation") == F.col("whole")) & (F.col("stretch") == F.col("place")) & F.col("loose").isNull(), "left")
+    @F.pandas_udf("array<struct<row:bigint,roles:array<int>>>")
+    def decoded(rows: pd.Series, marks: pd.Series, looks: pd.Series, trusts: pd.Series, said: pd.Series, before: pd.Series, last: pd.Series) -> pd.Series:
+        out = []
+        for messages, *seen, b, e in zip(rows, marks, looks, trusts, said, before, last):
+            path, at, parts = model.decode(model.seen(*seen), int(b), int(e)), 0, []
+            for m in messages:
+                parts.append({"row": m["row"], "roles": path[at:at + m["size"]]})
+                at += m["size"]
+            out.append(parts)
+        return pd.Series(out)
+
+    @F.pandas_udf("array<struct<part:int,role:int,marked:int,marker:string,content:string>>")
+    def put_together(pieces: pd.Series, roles: pd.Series) -> pd.Series:
+        return pd.Series([turns(p, [int(x) for x in r]) for p, r in zip(pieces, roles)])
+
+    ends = _ends(found, model)
+    roles = found.join(ends, ["conversation", "stretch"], "left").select(F.inline(decoded(
+        "rows", *SEEN, F.coalesce("before", F.lit(-1)), F.coalesce("last", F.lit(-1)))))
     named = F.array(*map(F.lit, ROLES))
-    return decoded.select("conversation", "turns", roles(
-        "turns.mark", "turns.look", F.coalesce("before", F.lit(-1)), F.coalesce("last", F.lit(-1))).alias("roles")).select(
-        "conversation", F.inline(F.arrays_zip("turns", "roles"))).select(
-        "conversation", "turns.turn", "turns.part", F.get(named, "roles").alias("role"),
-        F.when(F.col("turns.mark") >= 0, F.get(named, "turns.mark")).alias("marked"), F.col("turns.text").alias("content"),
-    ).withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n<|end|>\n")))
+    return read.join(roles, "row").select("conversation", "turn", F.inline(put_together("pieces", "roles"))).select(
+        "conversation", "turn", "part", F.get(named, "role").alias("role"), F.when(F.col("marked") >= 0, F.get(named, "marked")).alias("marked"),
+        "marker", "content").withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n<|end|>\n")))

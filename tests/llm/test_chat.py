@@ -1,6 +1,9 @@
 """Roles of chat turns; all conversations here are made up for the tests."""
 
 import itertools
+import random
+import re
+from collections import Counter
 
 import numpy as np
 
@@ -10,9 +13,37 @@ SCHEMA = "conv_id bigint, turn int, role string, text string, mark string"
 
 
 def test_markers_split_a_transcript():
-    found = chat.turns_of("Be brief.\nUser: Hi: there?\n### Assistant\nHello.\nNote: fine\n<|user|>Bye", None)
-    assert found == [(-1, "Be brief."), (1, "Hi: there?"), (2, "Hello.\nNote: fine"), (1, "Bye")]
-    assert chat.turns_of(None, "Human") == [(1, "")]
+    text = "Be brief.\nUser: Hi: there?\n### Assistant\nHello.\nNote: fine\n<|user|>Bye"
+    found = chat.pieces_of(text)
+    assert [(p.mark, p.text.strip()) for p in found] == [(-1, "Be brief."), (1, "Hi: there?"), (2, "Hello.\nNote: fine"), (1, "Bye")]
+    assert "".join(p.marker + p.text for p in found) == text
+    assert [(p.mark, p.text) for p in chat.pieces_of(None, "Human")] == [(1, "")]
+
+
+def test_ordinary_words_are_no_markers(spark):
+    config = "My config:\nmodel: resnet50\nsystem: linux\nfix it"
+    rows = [(1, 0, "user", config, None), (1, 1, "assistant", "Try this.\nA: first\nB: second", None), (1, 2, "user", "model: T4", None),
+            (2, 0, None, "Q: how long?\nA: two days\nQ: and back?\nA: three", None)]
+    found = sorted(chat.formatted(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: (r.conversation, r.turn, r.part))
+    assert [(r.role, r.content) for r in found if r.conversation == 1] == [
+        ("user", config), ("assistant", "Try this.\nA: first\nB: second"), ("user", "model: T4")]
+    assert [(r.role, r.content) for r in found if r.conversation == 2] == [
+        ("user", "how long?"), ("assistant", "two days"), ("user", "and back?"), ("assistant", "three")]
+
+
+def test_nothing_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH", 4)
+    monkeypatch.setattr(chat, "LONGEST", 64)
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["User: ", "model: ", "\n", "### Assistant\n", "word ", "A: ", "why? ", "[human] "]) for _ in range(rng.randrange(12))) for _ in range(300)]
+    # a placeholder id whose turn numbers start again and again
+    rows = [(0, i % 7, rng.choice([None, "user", "assistant"]), t, None) for i, t in enumerate(texts)]
+    messages = {}
+    for r in chat.formatted(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect():
+        messages.setdefault(r.turn, []).append(r)
+    plain = [re.sub(r"\s", "", r.marker + r.content) for rs in messages.values() for r in rs]
+    assert sum(r.part == 0 for rs in messages.values() for r in rs) == len(texts)
+    assert Counter("".join(plain)) == Counter(re.sub(r"\s", "", "".join(texts)))
 
 
 def test_viterbi_equals_trying_all_paths():
@@ -36,7 +67,7 @@ def test_roles_are_recovered_over_long_conversations_and_odd_rows(spark):
              (None, 4, "assistant", "", "x"), (4, None, None, "lost", None)]
     found = chat.formatted(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.role for r in sorted((r for r in found if r.conversation == 1), key=lambda r: r.turn)] == [r for _, _, r, _, _ in long]
-    assert sorted((r.part, r.role, r.content) for r in found if r.conversation == 2) == [(0, "user", "a?"), (1, "assistant", "b")]
+    assert sorted((r.part, r.role, r.content) for r in found if r.conversation == 2) == [(0, "user", "a?")] * 2 + [(1, "assistant", "b")] * 2
     assert [r.rendered for r in found if r.conversation == 3] == ["<|user|>\n\n<|end|>\n"]
-    assert len(found) == 700 + 2 + 3
+    assert len(found) == 700 + 4 + 3
     assert chat.formatted(spark.createDataFrame([], SCHEMA)).count() == 0
