@@ -134,3 +134,25 @@ def client_error_share(log: DataFrame) -> DataFrame:
     return agg.select(
         "clientIp", "poolName", "requests", "errors", rate(F.col("errors"), F.col("requests")).alias("error_share"),
         "gets", "get_errors", "updates", "update_errors", "first_error", "last_error")
+
+
+def hit_rate_change(log: DataFrame, moment: float) -> DataFrame:
+    """Per pool and key family, its part in the change of the pool's hit rate at a moment in epoch seconds.
+
+    ``rate_effect`` is what the family's own hit rate did, ``mix_effect`` what
+    its share of the pool's gets did; over the families of a pool they add up to the whole
+    change. A family without gets in a period has the other period's hit rate there.
+    Pools without gets before or after the moment are left out.
+    """
+    before = F.col("time") < F.lit(float(moment))
+    counts = {"gets_before": before, "hits_before": before & is_hit(), "gets_after": ~before, "hits_after": ~before & is_hit()}
+    families = log.where(is_get()).groupBy("poolName", F.substring_index("key", ":", 1).alias("family")).agg(
+        *[F.count_if(c).alias(n) for n, c in counts.items()])
+    pools = families.groupBy("poolName").agg(*[F.sum(n).alias(f"all_{n}") for n in counts]).where("all_gets_before > 0 and all_gets_after > 0")
+    share1, share2 = F.col("gets_before") / F.col("all_gets_before"), F.col("gets_after") / F.col("all_gets_after")
+    own1, own2 = rate(F.col("hits_before"), F.col("gets_before")), rate(F.col("hits_after"), F.col("gets_after"))
+    rate1, rate2 = F.coalesce(own1, own2), F.coalesce(own2, own1)
+    usual = (F.col("all_hits_before") / F.col("all_gets_before") + F.col("all_hits_after") / F.col("all_gets_after")) / 2
+    return families.join(pools, "poolName").select(
+        "poolName", "family", *counts, ((share1 + share2) / 2 * (rate2 - rate1)).alias("rate_effect"),
+        ((share2 - share1) * ((rate1 + rate2) / 2 - usual)).alias("mix_effect"))

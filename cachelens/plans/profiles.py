@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cachelens.functions.timeparse import wall_clock_to_epoch
 from cachelens.operators import profiles
 from cachelens.plans.log_sql import HAS_ERROR, IS_DELETE, IS_GET, IS_HIT, IS_SET, IS_UPDATE, ORDER_T, with_log
 from cachelens.sources.tables import access_log
@@ -149,3 +150,18 @@ CLIENT_ERROR_SHARE_SQL = with_log(
           min(CASE WHEN {HAS_ERROR} THEN time END) AS first_error,
           max(CASE WHEN {HAS_ERROR} THEN time END) AS last_error
         FROM cache_log GROUP BY 1, 2)""")
+
+
+def hit_rate_change(spark: SparkSession, root: str, change: str = "2026/05/12 00:00:00") -> DataFrame:
+    """Which key families changed each pool's hit rate at a moment, such as a release."""
+    return profiles.hit_rate_change(access_log(spark, root), wall_clock_to_epoch(change))
+
+
+HIT_RATE_CHANGE_SQL = with_log(
+    """SELECT "poolName", family, g1 AS gets_before, h1 AS hits_before, g2 AS gets_after, h2 AS hits_after,
+       (g1 / p1 + g2 / p2) / 2 * (r2 - r1) AS rate_effect, (g2 / p2 - g1 / p1) * ((r1 + r2) / 2 - (q1 / p1 + q2 / p2) / 2) AS mix_effect
+FROM (SELECT *, CASE WHEN g1 > 0 THEN h1 / g1 ELSE h2 / g2 END AS r1, CASE WHEN g2 > 0 THEN h2 / g2 ELSE h1 / g1 END AS r2 FROM hf)
+JOIN (SELECT "poolName", sum(g1) AS p1, sum(g2) AS p2, sum(h1) AS q1, sum(h2) AS q2 FROM hf GROUP BY 1) USING ("poolName") WHERE p1 > 0 AND p2 > 0""",
+    f"""hf AS (SELECT "poolName", split_part(key, ':', 1) AS family, count(*) FILTER (time < 1778544000)::BIGINT AS g1,
+       count(*) FILTER (time < 1778544000 AND {IS_HIT})::BIGINT AS h1, count(*) FILTER (time >= 1778544000)::BIGINT AS g2,
+       count(*) FILTER (time >= 1778544000 AND {IS_HIT})::BIGINT AS h2 FROM cache_log WHERE {IS_GET} GROUP BY 1, 2)""")
