@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cachelens.operators import servers, value_lives
+from cachelens.operators import servers, stores, value_lives
 from cachelens.plans.log_sql import IS_GET, IS_HIT, IS_UPDATE, LOG_CTES, ORDER_T, with_log
 from cachelens.sources.tables import access_log, session_log
 
@@ -39,6 +39,16 @@ def split_keys(spark: SparkSession, root: str) -> DataFrame:
     return servers.split_keys(access_log(spark, root))
 
 
+def capture_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per server instance and hour, how many stores the capture must have lost."""
+    return stores.capture_loss(access_log(spark, root))
+
+
+def stale_refills(spark: SparkSession, root: str) -> DataFrame:
+    """Stores that may have put an outdated value back, with the hits it served."""
+    return stores.stale_refills(access_log(spark, root))
+
+
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _MISS = f"({IS_GET} AND starts_with(result, 'END'))"
 _SERVER = '"serverIp", "serverPort"'
@@ -115,6 +125,34 @@ ki AS (SELECT key, {_SERVER}, count(*)::BIGINT AS rows, count(*) FILTER ({IS_UPD
     arg_max(v, (time, line_id)) FILTER (sh) AS shown FROM ka GROUP BY ALL),
 kb AS (SELECT * FROM ki JOIN kk USING (key))""")
 
+CAPTURE_LOSS_SQL = with_log(
+    f"""SELECT {_SERVER}, hour, stores, hits, lost_stores,
+      CASE WHEN stores + lost_stores > 0 THEN lost_stores::DOUBLE / (stores + lost_stores) END AS lost_share
+    FROM (SELECT h."serverIp", h."serverPort", make_timestamp((floor(h.time / 3600) * 3600000000)::BIGINT) AS hour,
+      count(*) FILTER (h.result = 'STORED')::BIGINT AS stores, count(*) FILTER (h.hit)::BIGINT AS hits,
+      count(*) FILTER (h.hit AND s.command NOT IN ('append', 'prepend') AND h.counted = s.counted
+        AND (h.value <> s.value OR h.len <> s.len OR h.deleted > s.deleted))::BIGINT AS lost_stores
+    FROM cc h LEFT JOIN cc s ON h.seen = s.line_id GROUP BY 1, 2, 3)""",
+    f"""ca AS (SELECT *, len > 0 AND (result = 'STORED' OR {IS_HIT}) AS sh FROM cache_log WHERE key <> '' AND "serverPort" <> 0),
+cc AS (SELECT *, {IS_GET} AND sh AS hit, count(*) FILTER (result = 'DELETED') OVER w AS deleted,
+    count(*) FILTER (command IN ('incr', 'decr')) OVER w AS counted,
+    last_value(CASE WHEN sh THEN line_id END IGNORE NULLS) OVER (PARTITION BY {_SERVER}, key ORDER BY time, line_id {_BEFORE}) AS seen
+  FROM ca WINDOW w AS (PARTITION BY {_SERVER}, key ORDER BY time, line_id))""")
+
+# Looks at every row between a client's miss and its store.
+STALE_REFILLS_SQL = with_log(
+    f"""SELECT r.line_id, r."poolName", r."serverIp", r."serverPort", r.key, r."clientIp", count(*)::BIGINT AS changes,
+      r.time - r.miss_time AS read_seconds, coalesce(any_value(hits), 0)::BIGINT AS hits_after
+    FROM sb r JOIN sb b ON r."serverIp" = b."serverIp" AND r."serverPort" = b."serverPort" AND r.key = b.key
+      AND (b.time, b.line_id) > (r.miss_time, r.miss_line) AND (b.time, b.line_id) < (r.time, r.line_id)
+      AND (b.result = 'DELETED' OR (b.result = 'STORED' AND (b.value <> r.value OR b.len <> r.len)))
+    LEFT JOIN sh h ON r."serverIp" = h."serverIp" AND r."serverPort" = h."serverPort" AND r.key = h.key AND r.life = h.life
+    WHERE r.command IN ('set', 'add') AND r.result = 'STORED' AND r.missed GROUP BY ALL""",
+    f"""sb AS (SELECT *, lag({_MISS}) OVER c AS missed, lag(time) OVER c AS miss_time, lag(line_id) OVER c AS miss_line,
+    count(*) FILTER (result IN ('STORED', 'DELETED')) OVER (PARTITION BY {_SERVER}, key ORDER BY time, line_id) AS life
+  FROM cache_log WHERE key <> '' WINDOW c AS (PARTITION BY {_SERVER}, key, "clientIp" ORDER BY time, line_id)),
+sh AS (SELECT {_SERVER}, key, life, count(*) AS hits FROM sb WHERE {IS_GET} AND {IS_HIT} GROUP BY ALL)""")
+
 _SESSION_CTES = LOG_CTES.replace(
     "SELECT line_id, file_id, line_no, line, string_split(rtrim(line, ' '), ' ') AS t FROM capture_lines",
     "SELECT line_id, 0 AS file_id, line_id AS line_no, line, string_split(rtrim(line, ' '), ' ') AS t FROM session_lines")
