@@ -24,6 +24,7 @@ from cachelens.schema import ORDER_COLUMNS
 from cachelens.session import stored
 
 SEGMENT_COLUMNS = ["key", "seg", "ut", "gets", "lg", "nu"]
+SPAN_COLUMNS = ["key", "b", "s", "ut", "u", "gets", "lg", "nu", "nuu"]
 
 
 def segment_rows(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
@@ -86,7 +87,16 @@ def segments(log: DataFrame, delete_ends_life: bool = False, bucket_seconds: flo
 
 def update_segments(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     """One row per (key, seg), seg counting the key's updates from 1."""
-    spans = stored(_spans(log, False, bucket_seconds, 0), "segment_spans")
+    return link_spans(stored(update_spans(log, bucket_seconds), "segment_spans"))
+
+
+def update_spans(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+    """The stretches between updates within each key and time bucket ``b``; they depend on the rows of that bucket only."""
+    return _spans(log, False, bucket_seconds, 0).select(*SPAN_COLUMNS)
+
+
+def link_spans(spans: DataFrame) -> DataFrame:
+    """The update segments of a table with the spans of all buckets; it is read along two branches."""
     numbered = _numbered(spans)
     before = numbered.where("s = 1 and nu is not null").select("key", "b", (F.col("seg") - 1).alias("before"))
     inner = _finished(spans).join(before, ["key", "b"]).withColumn("seg", F.col("before") + F.col("s"))

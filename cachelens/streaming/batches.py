@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from cachelens.operators.incremental import committed_children
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.parquet(f"{base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: str | None = None) -> DataFrame:
+    """Write the rows of a batch as a new attempt; the rows as written."""
+    path = f"{base}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def batch_paths(spark: SparkSession, base: str, upto: int | None = None) -> list:
@@ -45,7 +48,7 @@ def read_batches(spark: SparkSession, base: str, schema: str, upto: int | None =
     paths = batch_paths(spark, base, upto)
     if not paths:
         return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
+    return spark.read.schema(schema + ", batch_id int").option("basePath", base).parquet(*paths).drop("attempt")
 
 
 def latest_per_key(deltas: DataFrame, keys: list, values: list) -> DataFrame:

@@ -9,14 +9,16 @@ store and emit updated groups every batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_seconds, has_error, is_get, is_hit, is_update
 from cachelens.operators.ingest import STORED_COLUMNS, hour_of
+from cachelens.operators.ordered import time_bucket
 from cachelens.operators.profiles import bad_minute
-from cachelens.operators.segments import SEGMENT_COLUMNS, update_segments
+from cachelens.operators.segments import SPAN_COLUMNS, link_spans, update_spans
 from cachelens.schema import CAPTURE_LINES_SCHEMA, LOG_COLUMNS, ORDER_COLUMNS, STORED_SCHEMA
+from cachelens.session import stored
 from cachelens.sources.capture import parse_lines
 from cachelens.sources.pools import assign_pools, pool_members
 from cachelens.streaming.batches import latest_per_key, read_batches, write_batch
@@ -155,41 +157,40 @@ def read_error_alerts(spark: SparkSession, out_dir: str, min_errors: int = 3,
 # --------------------------------------------------------- update segments
 
 _HISTORY_SCHEMA = ("key string, time double, command string, result string, len int, value bigint, "
-                   "expire bigint, poolName string")
-_SEGMENT_SCHEMA = "key string, seg bigint, ut double, gets bigint, lg double, nu double"
+                   "expire bigint, poolName string, b bigint, hour bigint")
+_SPAN_SCHEMA = ("key string, b bigint, s bigint, ut double, u boolean, gets bigint, lg double, nu double, nuu boolean")
 
 
 def segment_stream(lines: DataFrame, pools: DataFrame, out_dir: str, checkpoint: str,
                    bucket_seconds: float = 1.0, timeout_s: float | None = None):
-    """Maintain update segments per key across batches.
-
-    The keyed state is the durable per-key history of gets and updates
-    (``out_dir/history``); every batch appends its rows there and recomputes
-    the segments of the keys it touched from their whole history, so rows
-    arriving late or out of order land in the right segment. Recomputed
-    segments go to ``out_dir/segments``; a key's latest batch holds its
-    segments.
+    """Maintain update segments per key across batches, however late rows arrive.
+
+    The keyed state is the history of gets and updates (``out_dir/history``, by hour) and
+    the stretches between updates in each key's time buckets (``out_dir/spans``). A stretch
+    depends on the rows of its bucket only, so a batch computes anew just the
+    buckets that it brings rows for, from the hours that hold them. Even a key that every
+    batch touches costs no more than its recent buckets. :func:`read_segments` links the buckets.
     """
+    bucket = time_bucket(bucket_seconds)
     typed = typed_stream(lines, pools).where(is_get() | is_update()).select(
-        "key", *ORDER_COLUMNS, "poolName")
+        "key", *ORDER_COLUMNS, "poolName", bucket.alias("b"), F.floor(bucket * bucket_seconds / 3600.0).alias("hour"))
     spark = lines.sparkSession
 
     def sink(df, batch_id):
-        df = df.persist()
-        try:
-            write_batch(df, f"{out_dir}/history", batch_id)
-            touched = df.select("key").distinct()
-            history = read_batches(spark, f"{out_dir}/history", _HISTORY_SCHEMA, upto=batch_id)
-            rows = history.join(touched, "key", "left_semi")
-            write_batch(update_segments(rows, bucket_seconds), f"{out_dir}/segments", batch_id)
-        finally:
-            df.unpersist()
+        new = write_batch(df, f"{out_dir}/history", batch_id, partition_by="hour")
+        hours = [r.hour for r in new.select("hour").distinct().collect()]
+        earlier = read_batches(spark, f"{out_dir}/history", _HISTORY_SCHEMA, upto=batch_id - 1).where(F.col("hour").isin(hours))
+        earlier = earlier.join(new.select("key", "b").distinct(), ["key", "b"], "left_semi")
+        rows = new.unionByName(earlier.select(*new.columns))
+        write_batch(update_spans(rows, bucket_seconds), f"{out_dir}/spans", batch_id)
 
     writer = typed.writeStream.outputMode("append").foreachBatch(sink)
     return _run(writer, checkpoint, timeout_s)
 
 
 def read_segments(spark: SparkSession, out_dir: str) -> DataFrame:
-    segs = read_batches(spark, f"{out_dir}/segments", _SEGMENT_SCHEMA)
-    latest = segs.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
-    return segs.join(latest, ["key", "batch_id"]).select(*SEGMENT_COLUMNS)
+    """The segments after all batches: the latest spans of every bucket, linked along each key."""
+    spans = read_batches(spark, f"{out_dir}/spans", _SPAN_SCHEMA)
+    latest = F.max("batch_id").over(Window.partitionBy("key", "b"))
+    spans = spans.withColumn("latest", latest).where("batch_id = latest").select(*SPAN_COLUMNS)
+    return link_spans(stored(spans, "segment_spans"))

@@ -10,7 +10,8 @@ from cachelens.operators.segments import update_segments
 from cachelens.session import shared_dir
 from cachelens.sources.tables import capture_files, capture_lines, pool_file, typed_log
 from cachelens.streaming import jobs
-from tests.helpers import norm
+from cachelens.streaming.batches import read_batches
+from tests.helpers import lines_frame, norm
 
 
 def _fresh(spark, name):
@@ -82,3 +83,21 @@ def test_stream_ingest_and_segments_survive_restart(spark, small_root):
     assert norm(segs.toPandas()).equals(norm(update_segments(batch).toPandas()))
     stats = jobs.read_minute_stats(spark, f"{out}/min")
     assert norm(stats.toPandas()).equals(norm(jobs.minute_counts(batch).toPandas()))
+
+
+def test_segment_stream_computes_only_buckets_with_new_rows(spark):
+    """A late row changes its own bucket's stretches; the numbers of later segments still move up."""
+    def line(time, command):
+        result = "STORED 0 0 7" if command == "set" else "VALUE 0 5 7"
+        return f"{time} 10.0.0.1:1 10.1.0.1:4 {command} hot 0 0 5 {result}"
+
+    watched, out = _fresh(spark, "watched"), _fresh(spark, "late_out")
+    pools = spark.createDataFrame([(1, "p 10.0.0.1:1,")], "line_no bigint, line string")
+    batches = [[line(t, "set") for t in range(0, 8000, 1000)], [line(2500, "set"), line(2500.5, "get"), line(7000.5, "get")]]
+    for batch in batches:
+        lines_frame(spark, batch).coalesce(1).write.mode("append").parquet(watched)
+        jobs.segment_stream(jobs.line_stream(spark, watched), pools, out, f"{out}/checkpoint")
+    computed = read_batches(spark, f"{out}/spans", jobs._SPAN_SCHEMA).where("batch_id = 1")
+    assert {r.b for r in computed.collect()} == {2500, 7000}
+    found = {r.seg: (r.ut, r.gets, r.nu) for r in jobs.read_segments(spark, out).collect()}
+    assert len(found) == 9 and found[4] == (2500.0, 1, 3000.0) and found[9] == (7000.0, 1, None)

@@ -77,6 +77,8 @@ def test_capture_without_a_usable_line(spark):
     assert state.table().count() == 0
     jobs.ingest_stream(jobs.line_stream(spark, f"{root}/capture_lines.parquet"), pools(spark), f"{root}/log", f"{root}/ck")
     assert jobs.read_stream_log(spark, f"{root}/log").count() == 0
+    jobs.segment_stream(jobs.line_stream(spark, f"{root}/capture_lines.parquet"), pools(spark), f"{root}/segments", f"{root}/ck2")
+    assert jobs.read_segments(spark, f"{root}/segments").count() == 0
 
 
 def test_nothing_is_loaded_before_it_arrived(spark, small_root):
