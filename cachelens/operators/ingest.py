@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +41,17 @@ def ingest(spark: SparkSession, lines: DataFrame, pools: DataFrame, out_dir: str
            view: str = LOG_VIEW) -> DataFrame:
     """Parse, tag and write the log, the dropped lines and the per-file reason counts.
 
-    Layout under ``out_dir``: ``log/`` (partitioned by hour), ``rejects/`` and
-    ``reasons/``. The log is registered as temporary view ``view`` (replacing
-    an older one) and returned.
+    Layout under ``out_dir``: ``lines/`` (partitioned by whether the line was kept and
+    by hour), written in one pass, and ``reasons/``. The log is registered as
+    temporary view ``view`` (replacing an older one) and returned.
     """
-    parsed = parse_lines(spread(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = assign_pools(parsed.where(F.col("reason") == "ok"), pool_members(pools))
-        write_log(typed.select(*STORED_COLUMNS), f"{out_dir}/log")
-        parsed.where(F.col("reason") != "ok").select(*REJECT_COLUMNS).write.parquet(f"{out_dir}/rejects")
-    finally:
-        parsed.unpersist()
-    log = read_log(spark, f"{out_dir}/log", keep_location=True)
-    rejects = spark.read.schema("line_id bigint, file_id bigint, line_no bigint, line string, reason string").parquet(
-        f"{out_dir}/rejects")
-    reasons = (log.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines")).select(
-        "file_id", F.lit("ok").alias("reason"), "lines")
-        .unionByName(rejects.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))))
-    reasons.write.parquet(f"{out_dir}/reasons")
-    out = log.select(*LOG_COLUMNS)
+    kept = F.col("reason") == "ok"
+    rows = assign_pools(parse_lines(spread(lines)), pool_members(pools)).select(
+        *STORED_COLUMNS, F.when(~kept, F.col("line")).alias("line"), "reason", kept.alias("kept"), F.when(kept, hour_of()).alias("hour"))
+    rows.hint("rebalance", "hour").write.partitionBy("kept", "hour").parquet(f"{out_dir}/lines")
+    written = spark.read.schema(rows.schema).parquet(f"{out_dir}/lines")
+    written.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out_dir}/reasons")
+    out = written.where("kept").select(*LOG_COLUMNS)
     out.createOrReplaceTempView(view)
     return out
 
