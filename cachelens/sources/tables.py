@@ -86,21 +86,22 @@ def session_log(spark: SparkSession, root: str) -> DataFrame:
         "expire", F.when(F.col("command") == "touch", renewed).otherwise(F.col("expire")))
 
 
-# (application id, folder, input fingerprint) -> path of the materialized log
+# A session setting: the folder of log tables that outlive the session.
+LOG_DIR_SETTING = "spark.cachelens.log.dir"
+
+# (application id, folder, lasting folder, input fingerprint) -> base folder and folders of the materialized log
 _MATERIALIZED: dict = {}
 
 
-def _fingerprint(spark: SparkSession, paths: list) -> tuple:
-    """Size and modification time of every file under ``paths``; changes when the input does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every data file under ``path``; changes when the input does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(path, True)
     out = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
+    while it.hasNext():
+        st = it.next()
+        if not st.getPath().getName().startswith(("_", ".")):
             out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out))
 
@@ -111,22 +112,29 @@ def materialized_log(spark: SparkSession, root: str, keep_location: bool = False
 
     The stored table lives in a fresh folder under the shared folder
     (``spark.checkpoint.dir``), so executors on any machine can read it, and
-    its lineage starts at the Parquet files rather than at the parser.
+    its lineage starts at the Parquet files rather than at the parser. Where the
+    session sets ``spark.cachelens.log.dir``, the table is kept there for later
+    sessions, which parse only the files that came since.
     """
     from cachelens.operators.ingest import STORED_COLUMNS, write_log
+    from cachelens.operators.lasting import lasting_log
     from cachelens.session import new_output_dir
-    inputs = [table_path(root, "capture_lines"), table_path(root, "pool_file")]
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), _fingerprint(spark, inputs))
-    path = _MATERIALIZED.get(key)
-    if path is None:
-        path = new_output_dir(spark, "typed_log")
-        write_log(typed_log(capture_lines(spark, root), pool_file(spark, root), True).select(*STORED_COLUMNS),
-                  path)
-        _MATERIALIZED[key] = path
+    root = root.rstrip("/")
+    files, pool_version = _fingerprint(spark, table_path(root, "capture_lines")), _fingerprint(spark, table_path(root, "pool_file"))
+    lasting = spark.conf.get(LOG_DIR_SETTING, None)
+    key = (spark.sparkContext.applicationId, root, lasting, files, pool_version)
+    if key not in _MATERIALIZED:
+        if lasting and files:
+            _MATERIALIZED[key] = lasting_log(spark, lasting, root, list(files), pool_file(spark, root), pool_version)
+        else:
+            path = new_output_dir(spark, "typed_log")
+            write_log(typed_log(capture_lines(spark, root), pool_file(spark, root), True).select(*STORED_COLUMNS), path)
+            _MATERIALIZED[key] = path, [path]
+    base, paths = _MATERIALIZED[key]
     cols = list(LOG_COLUMNS)
     if keep_location:
         cols = cols[:1] + ["file_id", "line_no"] + cols[1:]
-    log = spark.read.schema(STORED_SCHEMA).parquet(path)
+    log = spark.read.schema(STORED_SCHEMA).option("basePath", base).parquet(*paths)
     first, last = hours_of
     if first is not None:
         log = log.where(F.col("hour") > F.lit(int(first // 1) - 3600))
