@@ -1,6 +1,7 @@
 """Loads without usable lines, text files, failfast, alerts over batches, and results that must not depend on join plans."""
 
 import datetime
+import glob
 import gzip
 import os
 import uuid
@@ -126,3 +127,12 @@ def test_time_filters_read_only_their_hours(spark, small_root, capfd):
     selections.time_window(spark, small_root).explain()
     plan = capfd.readouterr().out
     assert "PartitionFilters: [isnotnull(hour" in plan
+
+
+def test_each_task_writes_its_own_rows_of_every_hour(spark):
+    root = folder(spark, "hours")
+    before = spark.conf.get(ingest.OPEN_FILES_SETTING)
+    ingest.write_log(spark.range(0, 8, 1, 2).selectExpr("id", "id % 2 * 3600D AS time"), f"{root}/log")
+    assert [len(glob.glob(f"{root}/log/hour={hour}/*.parquet")) for hour in (0, 3600)] == [2, 2]
+    assert spark.read.parquet(f"{root}/log").groupBy("hour").count().orderBy("hour").collect() == [(0, 4), (3600, 4)]
+    assert spark.conf.get(ingest.OPEN_FILES_SETTING) == before
