@@ -6,12 +6,12 @@ it from running totals, so that a hot key spreads over its time buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_seconds, is_get, is_hit
 from cachelens.operators.metrics import rate
-from cachelens.operators.ordered import running_totals, time_bucket
+from cachelens.operators.ordered import KEY_BUCKET, running_totals, time_bucket
 from cachelens.operators.value_lives import GROW_COMMANDS, LINE_ORDER, SERVER, is_miss
 from cachelens.session import stored
 
@@ -44,7 +44,7 @@ def capture_loss(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
     return hours.select("*", rate(F.col("lost_stores"), F.col("stores") + F.col("lost_stores")).alias("lost_share"))
 
 
-def stale_refills(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+def stale_refills(log: DataFrame, bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """Stores of a client that missed the key just before, while others deleted it or stored another value.
 
     ``changes`` counts these deletes and stores, ``read_seconds`` is the time from the miss to the
@@ -56,10 +56,17 @@ def stale_refills(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
         store.alias("store"), (store | (F.col("result") == "DELETED")).alias("changes"),
         (store & F.col("command").isin("set", "add")).alias("fills"))
     # rows with the same life lie between two changes of the key
-    rows = stored(running_totals(rows, keys, LINE_ORDER, time_bucket(bucket_seconds), sums={"life": F.col("changes")}), "key_changes")
-    refills = running_totals(rows, [*keys, "clientIp"], LINE_ORDER, time_bucket(bucket_seconds), include_current=False,
-                             maxes={"read": F.struct(*LINE_ORDER, "miss", "life")})
-    refills = refills.withColumn("between", F.col("life") - 1 - F.col("read")["life"]).where("fills and read.miss and between > 0")
+    rows = running_totals(rows, keys, LINE_ORDER, time_bucket(bucket_seconds), sums={"life": F.col("changes")}, keep_bucket=True)
+    read, client = F.struct(*LINE_ORDER, "miss", "life"), Window.partitionBy(*keys, "b", "clientIp").orderBy(*LINE_ORDER)
+    rows = stored(rows.select("*", F.lag(read).over(client).alias("read"), F.lead("line_id").over(client).isNull().alias("last")), "key_changes")
+    # a client's first row of a bucket follows its last one of an earlier bucket
+    fill = F.when(F.col("fills") & F.col("read").isNull(), F.struct("poolName", "value", "len")).alias("fill")
+    ends = rows.where("last or (fills and read is null)").select(*keys, "clientIp", *LINE_ORDER, "miss", "life", fill)
+    ends = ends.withColumn("read", F.lag(read).over(Window.partitionBy(*keys, "clientIp").orderBy(*LINE_ORDER)))
+    columns = [*keys, "clientIp", *LINE_ORDER, "life", "read", "poolName", "value", "len"]
+    refills = rows.where("fills and read is not null").select(*columns).unionByName(
+        ends.where("fill is not null").select("*", "fill.*").select(*columns))
+    refills = refills.withColumn("between", F.col("life") - 1 - F.col("read")["life"]).where("read.miss and between > 0")
     # stores of the refill's own value change nothing: count those before the miss and before the refill
     value = [*keys, "value", "len"]
     refill = F.struct("line_id", "time", "poolName", "clientIp", "life", "read", "between")

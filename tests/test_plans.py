@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cachelens.operators import profiles, runs, segments
-from cachelens.plans import ingest, sequences
+from cachelens.plans import ingest, sequences, value_lives
 from cachelens.sources.tables import access_log, parsed_access_log
 
 
@@ -71,3 +71,9 @@ def executed(df):
 def test_substring_lookup_joins_on_equal_strings(spark, small_root):
     text = executed(ingest.pool_lookup_substring(spark, small_root))
     assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_stale_refills_deal_out_all_rows_once(spark, small_root):
+    # the rows are stored once in order; only refills, their marks and the ends of time buckets are dealt out again
+    plan = value_lives.stale_refills(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 7
