@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cachelens.functions.columns import floor_at, has_error, is_delete, is_get, is_hit, is_update
 from cachelens.operators.metrics import rate
-from cachelens.operators.ordered import running_totals, time_bucket
+from cachelens.operators.ordered import KEY_BUCKET, running_totals, time_bucket
 from cachelens.schema import ORDER_COLUMNS
 from cachelens.session import stored
 
@@ -78,7 +78,7 @@ def _linked(numbered: DataFrame) -> DataFrame:
     return found.withColumns({"nu": F.coalesce("nu", F.lead("ut").over(following)), "nuu": F.coalesce("nuu", F.lead("u").over(following))})
 
 
-def segments(log: DataFrame, delete_ends_life: bool = False, bucket_seconds: float = 1.0) -> DataFrame:
+def segments(log: DataFrame, delete_ends_life: bool = False, bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """One row per segment, without its number: start ``ut``, gets, last get ``lg``, next start ``nu``; ``u`` and ``nuu``: is it an update."""
     spans = _spans(log, delete_ends_life, bucket_seconds, 0)
     columns = ["key", "ut", "u", "gets", "lg", "nu", "nuu"]
@@ -103,7 +103,7 @@ def link_spans(spans: DataFrame) -> DataFrame:
     return inner.select(*SEGMENT_COLUMNS).unionByName(_linked(numbered).select(*SEGMENT_COLUMNS))
 
 
-def nth_gets(log: DataFrame, first_n: int, bucket_seconds: float = 1.0) -> DataFrame:
+def nth_gets(log: DataFrame, first_n: int, bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """The first ``first_n`` gets of every segment: ``key, n, ut, time, poolName``, the pool being that of the update."""
     spans = _spans(log, False, bucket_seconds, first_n)
     segment = Window.partitionBy("key", "seg").orderBy("b", "s")
@@ -125,21 +125,21 @@ def _bin_range(df: DataFrame, d, start, end) -> DataFrame:
 
 
 def nth_get_interval(log: DataFrame, n: int = 1, start=None, end=None,
-                     bucket_seconds: float = 1.0) -> DataFrame:
+                     bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     hits = nth_gets(log, n, bucket_seconds).where(F.col("n") == n)
     binned = _bin_range(hits, F.col("time") - F.col("ut"), start, end)
     return binned.groupBy("interval").agg(F.count(F.lit(1)).alias("cnt")).orderBy("interval")
 
 
 def first_n_get_interval(log: DataFrame, first_n: int = 3, start=None, end=None,
-                         bucket_seconds: float = 1.0) -> DataFrame:
+                         bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     hits = nth_gets(log, first_n, bucket_seconds)
     binned = _bin_range(hits, F.col("time") - F.col("ut"), start, end)
     return (binned.groupBy("n", "interval")
             .agg(F.count(F.lit(1)).alias("cnt")).orderBy("n", "interval"))
 
 
-def last_get_interval(log: DataFrame, start=None, end=None, bucket_seconds: float = 1.0) -> DataFrame:
+def last_get_interval(log: DataFrame, start=None, end=None, bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     seg = segments(log, bucket_seconds=bucket_seconds)
     seg = seg.where(F.col("nu").isNotNull() & (F.col("gets") > 0))
     binned = _bin_range(seg, F.col("nu") - F.col("lg"), start, end)
@@ -147,7 +147,7 @@ def last_get_interval(log: DataFrame, start=None, end=None, bucket_seconds: floa
 
 
 def life_span(log: DataFrame, all_segments: bool = False, start=None, end=None,
-              bucket_seconds: float = 1.0) -> DataFrame:
+              bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """Life of values until the next update; by default only values never read."""
     seg = segments(log, bucket_seconds=bucket_seconds).where(F.col("nu").isNotNull())
     if not all_segments:
@@ -157,7 +157,7 @@ def life_span(log: DataFrame, all_segments: bool = False, start=None, end=None,
 
 
 def life_benefit(log: DataFrame, delete_ends_life: bool = False, start=None, end=None,
-                 bucket_seconds: float = 1.0) -> DataFrame:
+                 bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """Per life-span bin, the gets served by values of that life span."""
     seg = segments(log, delete_ends_life, bucket_seconds).where(F.col("nu").isNotNull())
     if delete_ends_life:
@@ -167,7 +167,7 @@ def life_benefit(log: DataFrame, delete_ends_life: bool = False, start=None, end
             .orderBy("interval"))
 
 
-def first_get_delays(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+def first_get_delays(log: DataFrame, bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """Per segment with a get: its update's pool and the delay to the first get."""
     hits = nth_gets(log, 1, bucket_seconds)
     return hits.select("poolName", (F.col("time") - F.col("ut")).alias("d"))

@@ -77,3 +77,8 @@ def test_stale_refills_deal_out_all_rows_once(spark, small_root):
     # the rows are stored once in order; only refills, their marks and the ends of time buckets are dealt out again
     plan = value_lives.stale_refills(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("Exchange hashpartitioning") <= 7
+
+
+def test_segments_sum_up_keys_by_hour(spark, small_root):
+    plan = sequences.last_get_interval(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"FLOOR\(\(time#\d+ / 3600\.0\)\) AS b#", plan)
