@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cachelens.operators.ordered import running_totals, time_bucket
+from cachelens.operators.ordered import KEY_BUCKET, running_totals, time_bucket
 from cachelens.session import stored
 
 #: Accesses of one block, and blocks that one block of the smaller tables joins.
@@ -83,9 +83,8 @@ def reuse_distances(log: DataFrame, bucket_seconds: float = 1.0, **blocks: int)
     An access is a row with a key; ties in time go by ``line_id``.
     """
     rows = log.where("key != ''").select("poolName", "key", "time", "line_id")
-    bucket = time_bucket(bucket_seconds)
-    rows = running_totals(rows, ["poolName"], ["time", "line_id"], bucket, sums={"x": F.lit(1)})
-    rows = running_totals(rows, ["poolName", "key"], ["x"], bucket, maxes={"earlier": F.col("x")}, include_current=False)
+    rows = running_totals(rows, ["poolName"], ["time", "line_id"], time_bucket(bucket_seconds), sums={"x": F.lit(1)})
+    rows = running_totals(rows, ["poolName", "key"], ["x"], time_bucket(max(bucket_seconds, KEY_BUCKET)), maxes={"earlier": F.col("x")}, include_current=False)
     # first accesses are below every later access that has an earlier one: each has a y of its own under 0
     points = stored(rows.select("poolName", "x", F.coalesce("earlier", -F.col("x")).alias("y"), F.lit(1).cast("bigint").alias("w")), "reuse_points")
     extent = (points.agg(F.max("x")).first()[0] or 0) + 1

@@ -42,3 +42,10 @@ def test_hit_rate_by_cache_size(spark):
     got = reuse.reuse_distance(log_frame(spark, accesses("abbaca"))).orderBy("cache_keys").collect()
     assert [(r.cache_keys, r.accesses, r.hit_rate) for r in got] == [(1, 1, 1 / 6), (2, 2, 3 / 6)]
     assert reuse.reuse_distance(log_frame(spark, accesses("a")).limit(0)).count() == 0
+
+
+def test_keys_are_summed_up_by_hour(spark, monkeypatch):
+    widths, bucket = [], reuse.time_bucket
+    monkeypatch.setattr(reuse, "time_bucket", lambda width: widths.append(width) or bucket(width))
+    reuse.reuse_distances(log_frame(spark, accesses("abba")))
+    assert widths == [1.0, 3600.0]  # a pool has rows in every second, most keys do not
