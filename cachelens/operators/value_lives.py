@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cachelens.functions.columns import is_get, is_hit, is_update
 from cachelens.operators.metrics import rate
-from cachelens.operators.ordered import running_totals, time_bucket
+from cachelens.operators.ordered import KEY_BUCKET, running_totals, time_bucket
 from cachelens.schema import MAX_RELATIVE_EXPIRE, ORDER_COLUMNS
 
 LINE_ORDER = ["time", "line_id"]
@@ -89,7 +89,7 @@ def miss_refills(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
                        (F.col("back") - F.col("first.time")).alias("refill_seconds"))
 
 
-def live_bytes_by_server_hour(log: DataFrame, bucket_seconds: float = 1.0) -> DataFrame:
+def live_bytes_by_server_hour(log: DataFrame, bucket_seconds: float = 1.0, key_bucket_seconds: float = KEY_BUCKET) -> DataFrame:
     """Keys and bytes that each server instance holds at the end of every hour in which it has rows.
 
     Values enter the count in the hour that stores them and leave it in the
@@ -104,7 +104,7 @@ def live_bytes_by_server_hour(log: DataFrame, bucket_seconds: float = 1.0) -> Da
     rows = running_totals(rows, SERVER, LINE_ORDER, time_bucket(bucket_seconds), sums={"epoch": F.col("flush")})
     flushes = rows.where("flush").select(*SERVER, (F.col("epoch") - 1).alias("epoch"), F.col("time").alias("flushed"))
     keys = [*SERVER, "epoch", "key"]
-    rows = running_totals(rows.where("not flush"), keys, LINE_ORDER, time_bucket(bucket_seconds), sums={"life": F.col("opens")},
+    rows = running_totals(rows.where("not flush"), keys, LINE_ORDER, time_bucket(key_bucket_seconds), sums={"life": F.col("opens")},
                           maxes={"value": F.when(F.col("opens"), F.struct(*LINE_ORDER, "store", "end"))})
     value = F.col("value")
     parts = rows.where(F.col("store") | (~F.col("opens") & value["store"] & (F.col("time") < value["end"]))).groupBy(

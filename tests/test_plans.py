@@ -82,3 +82,8 @@ def test_stale_refills_deal_out_all_rows_once(spark, small_root):
 def test_segments_sum_up_keys_by_hour(spark, small_root):
     plan = sequences.last_get_interval(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"FLOOR\(\(time#\d+ / 3600\.0\)\) AS b#", plan)
+
+
+def test_live_bytes_sum_up_keys_by_hour(spark, small_root):
+    plan = value_lives.live_bytes_by_server_hour(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"FLOOR\(\(time#\d+ / 3600\.0\)\) AS _b#", plan)
