@@ -29,9 +29,10 @@ EXPORT_COLUMNS = ["rowkey"] + VALUE_COLUMNS
 def keyed_rows(log: DataFrame, pool="all", key="all") -> DataFrame:
     """One row per row key of the selected rows, all columns as strings."""
     rows = log.where(pool_key_filter(pool, key))
+    others = [c for c in VALUE_COLUMNS if c != "time"]
     latest = rows.groupBy(F.col("time").cast("string").alias("rowkey")).agg(
-        F.max_by(F.struct(*VALUE_COLUMNS), F.col("line_id")).alias("r"))
-    return latest.select("rowkey", *[F.col("r")[c].cast("string").alias(c) for c in VALUE_COLUMNS])
+        F.max_by(F.struct(*others), F.col("line_id")).alias("r"))
+    return latest.select("rowkey", F.col("rowkey").alias("time"), *[F.col("r")[c].cast("string").alias(c) for c in others])
 
 
 def export_keyed(log: DataFrame, target: str, pool="all", key="all") -> bool:

@@ -30,6 +30,13 @@ def test_keyed_export_latest_row_wins(spark, small_root):
     assert sorted(by_key.values()) == sorted(want.values())
 
 
+def test_keyed_export_moves_each_time_once(spark, small_root):
+    # the row key is the time as text, so the other columns go without it
+    plan = keyed_rows(access_log(spark, small_root))._jdf.queryExecution().analyzed().toString()
+    moved = plan[plan.index("max_by("):].splitlines()[0]
+    assert "poolName#" in moved and "time#" not in moved
+
+
 def test_export_writes_nothing_without_rows(spark, small_root):
     log = access_log(spark, small_root)
     target = _target(spark)
