@@ -136,3 +136,14 @@ def test_each_task_writes_its_own_rows_of_every_hour(spark):
     assert [len(glob.glob(f"{root}/log/hour={hour}/*.parquet")) for hour in (0, 3600)] == [2, 2]
     assert spark.read.parquet(f"{root}/log").groupBy("hour").count().orderBy("hour").collect() == [(0, 4), (3600, 4)]
     assert spark.conf.get(ingest.OPEN_FILES_SETTING) == before
+
+
+def test_a_task_of_a_log_write_reads_little_input(spark):
+    root = folder(spark, "little")
+    spark.range(0, 100, 1, 100).selectExpr("id", "0D AS time").write.parquet(f"{root}/in")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    ingest.write_log(spark.read.parquet(f"{root}/in"), f"{root}/log")
+    # opening a file counts as 4 MB of input
+    files = spark.read.parquet(f"{root}/log").groupBy("_metadata.file_name").count().collect()
+    assert sum(r["count"] for r in files) == 100 and max(r["count"] for r in files) <= 8
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
