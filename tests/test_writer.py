@@ -39,7 +39,7 @@ print(os.path.exists(sys.argv[1] + "/failed"), rows.count(), rows.select("line_i
 def test_a_task_that_runs_again_adds_no_row_twice(tmp_path):
     (tmp_path / "parts").mkdir()
     done = subprocess.run([sys.executable, "-c", SCRIPT, str(tmp_path)], capture_output=True, text=True, timeout=300,
-                          env={**os.environ, "PYTHONPATH": os.getcwd()}, cwd=os.getcwd())
+                          env={**os.environ, "PYTHONPATH": os.pathsep.join([os.getcwd(), *sys.path])}, cwd=os.getcwd())
     assert done.stdout.split()[-3:] == ["True", "100", "100"], done.stderr[-3000:]
 
 
