@@ -12,6 +12,12 @@ and pairs by a 64-bit hash and keeps the frequent ones in a bit table of fixed s
 The second drops pairs that the table doesn't have, since no frequent phrase
 contains them, and counts what is left by its exact text. A full table lets more pairs
 through, which costs time but changes no count.
+
+The second pass needs few phrases, since a phrase that begins or ends with a common word
+scores low: among n words, with an end that occurs f times, at most 1000 n / f. So it first
+counts phrases with a rare word at an end, which tells the scores of all that have rare
+words at both ends. Where enough of these score above the limit of all others, the list of
+the language is complete. The other languages are counted again with all their phrases.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +37,8 @@ from cachelens.llm.common import bit_table, listed, stored
 LEAST = 100
 MOST_WORDS = 5
 TOP = 2000
+#: Words with up to this many times the least occurrences are rare.
+RARE = 64
 #: Bytes of text in one shard, and of those split into words at once.
 SHARD = 12 << 20
 SLICE = 1 << 20
@@ -70,6 +79,8 @@ class WordIndex:
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(words, where each phrase occurs first in the order, count) for lengths up to ``depth``; none spans an id 0."""
+        if not len(self.first):
+            return
         new, inside = np.append(True, self.first[1:] != self.first[:-1]), self.first != 0
         for words in range(1, self.depth + 1):
             starts = np.flatnonzero(new)
@@ -118,18 +129,17 @@ def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str,
         yield taken(lang)
 
 
-def frequent_table(texts: DataFrame, least: int, shard: int) -> np.ndarray:
-    """Bit table with the hash of every word and pair that occurs ``least`` times, and few others."""
+def frequent_marks(texts: DataFrame, least: int, shard: int) -> DataFrame:
+    """(mark, n): hash and count of every word and pair that occurs ``least`` times, and few others. Marks of words are odd."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words in shards(batches, shard):
-            hashes = _hashes(words, lang)
+            hashes, one = _hashes(words, lang), np.uint64(1)
             for size, at, counts in WordIndex(ids, 2).phrases():
-                marks = hashes[ids[at]] if size == 1 else _pairs(hashes, ids[at], ids[at + 1])
+                marks = hashes[ids[at]] | one if size == 1 else _pairs(hashes, ids[at], ids[at + 1]) & ~one
                 yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(counts)], ["mark", "n"])
 
     # dealt out first: within a task nearly all marks differ, so adding them up there gains nothing
-    frequent = texts.mapInArrow(counted, "mark bigint, n bigint").repartition("mark").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return bit_table(frequent)
+    return texts.mapInArrow(counted, "mark bigint, n bigint").repartition("mark").groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def thinned(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
@@ -141,37 +151,50 @@ def thinned(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
     return out
 
 
-def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, most: int = MOST_WORDS, shard: int = SHARD) -> DataFrame:
-    """(lang, words, phrase, n) of all phrases of 1 to ``most`` words with ``least`` occurrences or more; 0 words: all word occurrences."""
-    texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    table = docs.sparkSession.sparkContext.broadcast(frequent_table(texts, least, shard))
+def near(marked: np.ndarray, reach: int) -> np.ndarray:
+    """Which places are at most ``reach`` places away from a marked one."""
+    before = np.concatenate([np.zeros(reach + 1, dtype=np.int64), np.cumsum(marked), np.full(reach, np.count_nonzero(marked))])
+    return before[2 * reach + 1:] > before[:len(marked)]
+
+
+def phrase_counts(texts: DataFrame, frequent: Broadcast, rare: Broadcast | None, least: int, most: int, shard: int) -> DataFrame:
+    """(lang, words, phrase, n, whole) of phrases of 1 to ``most`` words with ``least`` occurrences or more; 0 words: all word occurrences.
 
-    def rows(name: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    ``frequent`` and ``rare`` are bit tables of words and pairs, and of words. With ``rare``, phrases of
+    several words are those with a rare word at an end. ``whole`` ones have rare words at
+    both ends, so all their beginnings and ends are counted too; without ``rare`` all are whole.
+    """
+    def rows(name: str, size: int, phrases: pa.Array, counts: np.ndarray, whole: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
             pa.array([name]).take(pa.array(np.zeros(len(counts), dtype=np.int8))), pa.array(np.full(len(counts), size, dtype=np.int32)),
-            phrases.cast(pa.string()), pa.array(counts)], ["lang", "words", "phrase", "n"])
+            phrases.cast(pa.string()), pa.array(counts), pa.array(whole)], ["lang", "words", "phrase", "n", "whole"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, words in shards(batches, shard):
             hashes, uses = _hashes(words, name), np.bincount(ids, minlength=len(words))
-            yield rows(name, 0, pa.array([""]), np.array([uses[1:].sum()]))
-            known = listed(table.value, hashes)
+            yield rows(name, 0, pa.array([""]), np.array([uses[1:].sum()]), np.array([True]))
+            known = listed(frequent.value, hashes)
             known[0] = False
-            yield rows(name, 1, words.take(pa.array(np.flatnonzero(known))), uses[known])
-            left, right = ids[:-1], ids[1:]
-            follows = (left != 0) & (right != 0) & listed(table.value, _pairs(hashes, left, right))
-            ids = thinned(ids, np.append(follows, False))
+            ends = known if rare is None else known & listed(rare.value, hashes)
+            yield rows(name, 1, words.take(pa.array(np.flatnonzero(known))), uses[known], ends[known])
+            close = known[ids] & near(ends[ids], most - 1)
+            follows = np.append(close[:-1] & close[1:], False)
+            at = np.flatnonzero(follows)
+            follows[at] = listed(frequent.value, _pairs(hashes, ids[at], ids[at + 1]))
+            ids = thinned(ids, follows)
             for size, at, counts in WordIndex(ids, most).phrases():
                 if size > 1:
+                    first, last = ends[ids[at]], ends[ids[at + size - 1]]
+                    at, counts, whole = at[first | last], counts[first | last], (first & last)[first | last]
                     parts = [words.take(pa.array(ids[at + i])) for i in range(size)]
-                    yield rows(name, size, pc.binary_join_element_wise(*parts, b" "), counts)
+                    yield rows(name, size, pc.binary_join_element_wise(*parts, b" "), counts, whole)
 
-    return texts.mapInArrow(counted, "lang string, words int, phrase string, n bigint").groupBy("lang", "words", "phrase").agg(
-        F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    return texts.mapInArrow(counted, "lang string, words int, phrase string, n bigint, whole boolean").groupBy(
+        "lang", "words", "phrase", "whole").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
-def scored(counts: DataFrame, top: int) -> DataFrame:
-    """The ``top`` phrases of each language by their counts (lang, words, phrase, n)."""
+def scored(counts: DataFrame, top: int, among: str = "true") -> DataFrame:
+    """The ``top`` phrases of each language by their counts (lang, words, phrase, n), of those that meet the condition ``among``."""
     phrases = counts.where("words > 1").withColumnRenamed("n", "a")
     totals = counts.where("words = 0").select("lang", "n")
     parts = counts.where("words > 0")
@@ -179,7 +202,7 @@ def scored(counts: DataFrame, top: int) -> DataFrame:
     # what occurs as often in any longer phrase does so in one that has one word more
     inside = longer.select("lang", F.expr("substring_index(phrase, ' ', words - 1)").alias("phrase"), "a").unionByName(
         longer.select("lang", F.expr("substring_index(phrase, ' ', 1 - words)").alias("phrase"), "a")).distinct()
-    cuts = phrases.join(inside, ["lang", "phrase", "a"], "left_anti").withColumn("k", F.explode(F.expr("sequence(1, words - 1)"))).select(
+    cuts = phrases.where(among).join(inside, ["lang", "phrase", "a"], "left_anti").withColumn("k", F.explode(F.expr("sequence(1, words - 1)"))).select(
         "*", F.expr("substring_index(phrase, ' ', k)").alias("head"), F.expr("substring_index(phrase, ' ', k - words)").alias("tail"))
     every = cuts.join(parts.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l")), ["lang", "head"]).join(
         parts.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r")), ["lang", "tail"]).join(F.broadcast(totals), "lang").withColumn(
@@ -191,8 +214,16 @@ def scored(counts: DataFrame, top: int) -> DataFrame:
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
 
+def unsettled(counts: DataFrame, best: DataFrame, top: int) -> DataFrame:
+    """Languages (lang) in which a phrase that isn't ``whole`` may belong to the ``top`` ones."""
+    limits = counts.where("words < 2").groupBy("lang").agg(
+        F.expr("1000 * cast(max(if(words = 0, n, null)) as decimal(19, 0)) div min(if(words = 1 and not whole, n, null))").alias("limit")).where("limit is not null")
+    above = best.join(F.broadcast(limits), "lang").where("score > limit").groupBy("lang").agg(F.count("*").alias("above"))
+    return limits.join(above, "lang", "left").where(F.coalesce("above", F.lit(0)) < top).select("lang")
+
+
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, most: int = MOST_WORDS,
-                 top: int = TOP, shard: int = SHARD) -> DataFrame:
+                 top: int = TOP, shard: int = SHARD, rare: int = RARE) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     Letters A-Z count as small ones. Punctuation and line ends separate pieces of text,
@@ -204,5 +235,17 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
 
     A null language is ``und``, a null text is empty; repeated rows count each
     time; other columns are not read. Without frequent phrases there are no rows.
+    ``rare`` changes the work, not the result: see ``RARE``.
     """
-    return scored(stored(phrase_counts(docs, text, lang, least, most, shard), "phrase_counts"), top)
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marks = stored(frequent_marks(texts, least, shard), "frequent_marks")
+    frequent = context.broadcast(bit_table(marks))
+    few = context.broadcast(bit_table(marks.where((F.col("mark") % 2 != 0) & (F.col("n") <= rare * least))))
+    counts = stored(phrase_counts(texts, frequent, few, least, most, shard), "phrase_counts")
+    best = stored(scored(counts, top, "whole"), "collocations")
+    again = stored(unsettled(counts, best, top), "unsettled_languages")
+    if again.isEmpty():
+        return best
+    rest = phrase_counts(texts.join(F.broadcast(again), "lang", "left_semi"), frequent, None, least, most, shard)
+    return best.join(F.broadcast(again), "lang", "left_anti").unionByName(scored(stored(rest, "phrase_counts"), top))

@@ -56,6 +56,32 @@ def test_collocations_match_a_plain_count(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_only_phrases_near_rare_words_are_counted_where_they_fill_the_list(spark, monkeypatch):
+    rng, tables = random.Random(3), {}
+    common, rows = "the of and to in a is".split(), []
+    for i in range(600):
+        words = [rng.choice(common) for _ in range(30)]
+        words[rng.randrange(20):0] = [f"new{i % 30}", f"york{i % 30}"] + [f"city{i % 30}"] * rng.randrange(2)
+        rows.append((" ".join(words), "en"))
+    rows += [(" ".join(rng.choice(common) for _ in range(30)), "de") for _ in range(100)]  # no rare words
+    docs = spark.createDataFrame([(i, t, lang, "clash", None) for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(3)
+    keep = phrases.stored
+    monkeypatch.setattr(phrases, "stored", lambda df, job: tables.setdefault((job, len(tables)), keep(df, job)))
+    got = sorted(map(tuple, phrases.collocations(docs, least=6, top=20, rare=5).collect()))
+    assert got == plain(rows, 6, 5, 20)
+    first, again = [t for (job, _), t in tables.items() if job == "phrase_counts"]
+    assert {r.lang for r in again.select("lang").distinct().collect()} == {"de"}
+    assert first.where("words > 1").count() > 0
+    assert all({p[0], p[-1]} - set(common) for p in (r.phrase.split() for r in first.where("words > 1").collect()))
+
+
+def test_places_near_marked_ones():
+    marked = np.random.default_rng(4).random(200) < 0.03
+    for reach in (0, 1, 4, 300):
+        assert phrases.near(marked, reach).tolist() == [bool(marked[max(0, i - reach):i + reach + 1].any()) for i in range(200)]
+    assert phrases.near(marked[:0], 4).tolist() == []
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 3 * 10**12 + 7, 8 * 10**13 + 1, 4 * 10**12 + 9, 5 * 10**12 + 3
     counts = spark.createDataFrame([("en", 2, "p q", a), ("en", 1, "p", left), ("en", 1, "q", right), ("en", 0, "", n)],
@@ -70,3 +96,4 @@ def test_index_counts_phrases_of_each_length():
         for size, at, counts in phrases.WordIndex(ids, depth).phrases():
             runs = [tuple(ids[i:i + size]) for i in range(len(ids) - size + 1)]
             assert {tuple(ids[i:i + size]): n for i, n in zip(at, counts)} == Counter(r for r in runs if 0 not in r)
+    assert list(phrases.WordIndex(ids[:0], 5).phrases()) == []
