@@ -35,6 +35,14 @@ def keyed_rows(log: DataFrame, pool="all", key="all") -> DataFrame:
     return latest.select("rowkey", F.col("rowkey").alias("time"), *[F.col("r")[c].cast("string").alias(c) for c in others])
 
 
+def write_keyed(rows: DataFrame, target: str) -> None:
+    """Write keyed rows as a new table at ``target``.
+
+    Each row has a time of its own, printed twice, which Zstandard stores in far less space than Spark's default codec.
+    """
+    rows.write.mode("errorifexists").option("compression", "zstd").parquet(target)
+
+
 def export_keyed(log: DataFrame, target: str, pool="all", key="all") -> bool:
     """Write the keyed rows to ``target`` (created when missing); nothing when no row passes.
 
@@ -42,7 +50,7 @@ def export_keyed(log: DataFrame, target: str, pool="all", key="all") -> bool:
     """
     if log.where(pool_key_filter(pool, key)).isEmpty():
         return False
-    keyed_rows(log, pool, key).write.mode("errorifexists").parquet(target)
+    write_keyed(keyed_rows(log, pool, key), target)
     return True
 
 
@@ -61,7 +69,7 @@ def merge_keyed(store: DataFrame, exported: DataFrame, merge_time=None) -> DataF
 def write_merged(spark: SparkSession, store: DataFrame, exported: DataFrame, target: str,
                  merge_time=None) -> DataFrame:
     """Write the merged store as a new table version at ``target`` and return it."""
-    merge_keyed(store, exported, merge_time).write.mode("errorifexists").parquet(target)
+    write_keyed(merge_keyed(store, exported, merge_time), target)
     return spark.read.parquet(target)
 
 

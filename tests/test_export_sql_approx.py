@@ -1,10 +1,12 @@
 """Keyed export and merge, the SQL cap, and the error bounds of the approximate jobs."""
 
+import glob
+import os
 import uuid
 
 from pyspark.sql import functions as F
 
-from cachelens.operators.export import export_keyed, keyed_rows, merge_keyed
+from cachelens.operators.export import export_keyed, keyed_rows, merge_keyed, write_merged
 from cachelens.operators.segments import first_get_delays
 from cachelens.operators.sketches import (
     delay_quantiles, distinct_keys_by_pool_hour, heavy_hitters, value_len_quantiles,
@@ -45,6 +47,19 @@ def test_export_writes_nothing_without_rows(spark, small_root):
     assert spark.read.parquet(target).count() == keyed_rows(log, key="cart:").count()
 
 
+def test_keyed_tables_take_less_space_than_by_default(spark, small_root):
+    def size(path):
+        return sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet"))
+
+    rows = keyed_rows(access_log(spark, small_root))
+    exported, merged, plain = _target(spark), _target(spark), _target(spark)
+    assert export_keyed(access_log(spark, small_root), exported)
+    write_merged(spark, export_store(spark, small_root).limit(0), rows, merged)
+    rows.write.parquet(plain)
+    assert max(size(exported), size(merged)) < 0.85 * size(plain)
+    assert sorted(spark.read.parquet(exported).collect(), key=str) == sorted(spark.read.parquet(plain).collect(), key=str)
+
+
 def test_merge_keeps_other_rows_and_is_repeatable(spark, small_root):
     store = export_store(spark, small_root)
     new = keyed_rows(access_log(spark, small_root))
